@@ -10,14 +10,20 @@ layers lazily and return one plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.operators import history, quality, reports
 from ledgerline.operators import marts as gold_ops
+from ledgerline.operators.refine import refine
+from ledgerline.operators.upsert import LIVE_BATCH_ID, change_set, live_rows
 from ledgerline.plans import commerce
-from ledgerline.plans.layers import FACT, Lakehouse
+from ledgerline.plans.layers import FACT, SILVER, Lakehouse
 from ledgerline.plans.views import LayerViews
 from ledgerline.session import configure, new_run_root
-from ledgerline.sources.bronze import results_frame
+from ledgerline.sources.bronze import BRONZE, FACT_PARTITIONING, results_frame, with_audit
 from ledgerline.sources.landing import LandingTables
 from ledgerline.sources.storage import TableStore
 
@@ -220,3 +226,226 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
         lh.refresh(s)
     return lh.gold("seller_performance")
 
+
+
+# -- change data capture -----------------------------------------------------------------
+def _numbered_silver(spark: SparkSession, raw_dir: str, label: str, names=FACT_NAMES) -> Lakehouse:
+    """Bronze with every landing, silver facts built from the numbered batches only."""
+    lh = lakehouse(spark, raw_dir, label)
+    backfill_bronze(lh, names)
+    for name in names:
+        spec = lh.by_name[name]
+        numbered = lh.bronze(name).where(F.col("batch_id") != F.lit(LIVE_BATCH_ID))
+        lh.store.replace(refine(numbered, spec, lh.lookup), SILVER, name)
+    return lh
+
+
+def _upsert_job(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    lh = _numbered_silver(spark, raw_dir, f"upsert-{name}", (name,))
+    lh.merge_live(lh.by_name[name])
+    return lh.silver(name)
+
+
+def upsert_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver orders from the numbered batches, then the live changes upserted."""
+    return _upsert_job(spark, raw_dir, "orders")
+
+
+def upsert_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver order items from the numbered batches, then the live changes upserted."""
+    return _upsert_job(spark, raw_dir, "order_items")
+
+
+def upsert_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver payments from the numbered batches, then the live changes upserted."""
+    return _upsert_job(spark, raw_dir, "order_payments")
+
+
+def upsert_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver reviews from the numbered batches, then the live changes upserted."""
+    return _upsert_job(spark, raw_dir, "order_reviews")
+
+
+def cdc_bootstrap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """With no silver orders table yet, the merge creates it from the live changes alone."""
+    lh = lakehouse(spark, raw_dir, "cdc-bootstrap")
+    backfill_bronze(lh, ("orders",))
+    lh.merge_live(lh.by_name["orders"])
+    return lh.silver("orders")
+
+
+def cdc_merge_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge live changes into all four silver facts; report changes, inserts, updates, size."""
+    lh = _numbered_silver(spark, raw_dir, "cdc-merge-all")
+    reports = lh.cdc_merge_all()
+    return spark.createDataFrame(
+        [(r.table_name, r.changes, r.inserted, r.updated, r.total_rows, r.status) for r in reports],
+        "table_name string, changes bigint, inserted bigint, updated bigint, total_rows bigint, "
+        "status string")
+
+
+def live_change_set(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cleaned live order changes, newest version per order."""
+    v = views(spark, raw_dir)
+    return change_set(live_rows(v.bronze("orders")), v.specs["orders"])
+
+
+def silver_as_of_landing(spark: SparkSession, raw_dir: str,
+                         cutoff: dt.datetime = dt.datetime(2018, 4, 1, 3, 0)) -> DataFrame:
+    """Silver orders as they stood after the landing at ``cutoff``."""
+    return views(spark, raw_dir).silver_as_of("orders", cutoff)
+
+
+def silver_history_by_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders known, delivered and open after every landing."""
+    v = views(spark, raw_dir)
+    return history.status_history(v.bronze("orders"), v.specs["orders"])
+
+
+# -- reports -----------------------------------------------------------------------------
+def _fact_and(spark: SparkSession, raw_dir: str, *dims: str):
+    v = views(spark, raw_dir)
+    return (v.fact, *[v.silver(d) for d in dims])
+
+
+def approx_distinct_customers_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_by_seller(views(spark, raw_dir).fact)
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.approx_top_products(views(spark, raw_dir).fact)
+
+
+def delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.delivery_days_quantiles(*_fact_and(spark, raw_dir, "customers"))
+
+
+def customer_geo_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return reports.customer_geo_enrichment(v.silver("customers"), v.silver("geolocation"))
+
+
+def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.seller_customer_distance(
+        *_fact_and(spark, raw_dir, "sellers", "customers", "geolocation"))
+
+
+def delivery_performance_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.delivery_performance_by_state(*_fact_and(spark, raw_dir, "customers"))
+
+
+def repeat_customer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.repeat_customer_summary(*_fact_and(spark, raw_dir, "customers"))
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.review_response_time(views(spark, raw_dir).silver("order_reviews"))
+
+
+def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.order_status_funnel(views(spark, raw_dir).silver("orders"))
+
+
+def late_delivery_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.late_delivery_orders(views(spark, raw_dir).fact)
+
+
+def state_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.state_monthly_sales(*_fact_and(spark, raw_dir, "customers"))
+
+
+def category_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_sales_summary(*_fact_and(spark, raw_dir, "products"))
+
+
+def monthly_order_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.monthly_order_kpis(views(spark, raw_dir).fact)
+
+
+def top_sellers_by_revenue(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_sellers_by_revenue(views(spark, raw_dir).mart("seller_performance"), k)
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.top_products_per_category(*_fact_and(spark, raw_dir, "products"))
+
+
+def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.seller_monthly_revenue(views(spark, raw_dir).fact)
+
+
+def cancelled_revenue_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.cancelled_revenue_by_seller(views(spark, raw_dir).fact)
+
+
+def freight_ratio_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.freight_ratio_by_category(*_fact_and(spark, raw_dir, "products"))
+
+
+def payment_mix_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.payment_mix_summary(views(spark, raw_dir).silver("order_payments"))
+
+
+# -- data quality ------------------------------------------------------------------------
+def _raw(spark: SparkSession, raw_dir: str, names) -> dict[str, DataFrame]:
+    v = views(spark, raw_dir)
+    return {n: v.raw(n) for n in names}
+
+
+def cast_failure_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.cast_failure_report(_raw(spark, raw_dir, FACT_NAMES))
+
+
+def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw(spark, raw_dir, [s.name for s in commerce.ALL]))
+
+
+def multi_version_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.multi_version_keys(_raw(spark, raw_dir, FACT_NAMES))
+
+
+def late_item_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir, ("orders", "order_items"))
+    return quality.late_item_report(raw["orders"], raw["order_items"])
+
+
+def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    names = ("orders", "order_items", "order_payments", "order_reviews", "customers",
+             "products", "sellers")
+    return quality.referential_integrity_report({n: v.silver(n) for n in names})
+
+
+def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return quality.orders_without_items(v.silver("orders"), v.silver("order_items"))
+
+
+def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return quality.untranslated_categories(v.silver("products"), v.silver("category_translation"))
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return quality.payment_reconciliation(v.silver("order_items"), v.silver("order_payments"))
+
+
+def order_lifecycle_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.order_lifecycle_anomalies(views(spark, raw_dir).silver("orders"))
+
+
+def null_rate_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return quality.null_rate_profile({n: v.silver(n) for n in FACT_NAMES})
+
+
+def quarantine_bad_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hold back unfit raw order lines in a quarantine table; load the rest into bronze."""
+    lh = lakehouse(spark, raw_dir, "quarantine")
+    spec = lh.by_name["order_items"]
+    raw = lh.source.all_rows(spec).withColumn("reason", quality.quarantine_reason())
+    lh.store.replace(raw.where(F.col("reason").isNotNull()), "quarantine", spec.name)
+    accepted = raw.where(F.col("reason").isNull()).drop("reason")
+    lh.store.replace(with_audit(accepted, spec, lh.clock()), BRONZE, spec.name, FACT_PARTITIONING)
+    return lh.store.read("quarantine", spec.name)
