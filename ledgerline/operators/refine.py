@@ -97,3 +97,27 @@ def as_of(bronze: DataFrame, spec: TableSpec, cutoff, resolve: LookupResolver |
     the scan, so partition and row-group pruning apply.
     """
     return refine(bronze.where(F.col(sequence) <= F.lit(cutoff)), spec, resolve)
+
+
+def drop_outlying_points(points: DataFrame, key: str, lat: str, lng: str,
+                         max_km: float = 300.0, accuracy: int = 1000) -> DataFrame:
+    """Drop points far from their group's median point (e.g. latitude and longitude swapped).
+
+    The median of each coordinate per group comes from ``percentile_approx``,
+    a bounded sketch merged across partitions, so a group with millions of
+    points costs no more memory than a small one. Points farther than
+    ``max_km`` from their group's median are removed; the rest pass unchanged.
+    A group where no point is near its median (the two median coordinates
+    can come from different points) keeps all its points rather than vanish.
+    """
+    from ledgerline.functions.geo import haversine_km
+
+    medians = points.groupBy(key).agg(
+        F.percentile_approx(lat, 0.5, accuracy).alias("__mlat"),
+        F.percentile_approx(lng, 0.5, accuracy).alias("__mlng"))
+    near = haversine_km(F.col(lat), F.col(lng), F.col("__mlat"), F.col("__mlng")) <= F.lit(max_km)
+    marked = points.join(medians, key, "inner").withColumn("__near", near)
+    groups = marked.groupBy(key).agg(F.max(F.col("__near").cast("int")).alias("__any_near"))
+    return (marked.join(groups, key, "inner")
+            .where(F.col("__near") | (F.col("__any_near") == 0))
+            .select(*points.columns))

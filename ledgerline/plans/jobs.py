@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import history, quality, reports
 from ledgerline.operators import marts as gold_ops
-from ledgerline.operators.refine import refine
+from ledgerline.operators.refine import collapse, drop_outlying_points, refine
+from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.upsert import LIVE_BATCH_ID, change_set, live_rows
 from ledgerline.plans import commerce
 from ledgerline.plans.layers import FACT, SILVER, Lakehouse
@@ -26,6 +27,7 @@ from ledgerline.session import configure, new_run_root
 from ledgerline.sources.bronze import BRONZE, FACT_PARTITIONING, results_frame, with_audit
 from ledgerline.sources.landing import LandingTables
 from ledgerline.sources.storage import TableStore
+from ledgerline.spec import spec_from_dict
 
 FACT_NAMES = tuple(s.name for s in commerce.FACTS)
 SELECTOR_ORDER = ("1", "2", "3", "4", "live")
@@ -449,3 +451,39 @@ def quarantine_bad_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     accepted = raw.where(F.col("reason").isNull()).drop("reason")
     lh.store.replace(with_audit(accepted, spec, lh.clock()), BRONZE, spec.name, FACT_PARTITIONING)
     return lh.store.read("quarantine", spec.name)
+
+
+def geolocation_outlier_filter(spark: SparkSession, raw_dir: str, max_km: float = 300.0
+                               ) -> DataFrame:
+    """Zip prefix centres computed after dropping points far from their prefix's median."""
+    v = views(spark, raw_dir)
+    spec = v.specs["geolocation"]
+    points = apply_rules(v.bronze("geolocation"), spec.rules)
+    kept = drop_outlying_points(points, "geolocation_zip_code_prefix", "geolocation_lat",
+                                "geolocation_lng", max_km)
+    return collapse(kept, spec.aggregate)
+
+
+# A table spec in plain configuration form: any table can be refined this way.
+REVIEWS_SPEC_CONFIG = {
+    "source_file": "order_reviews_dataset.csv",
+    "cleaning_rules": [
+        {"column": "review_score", "action": "cast_int"},
+        {"column": "review_comment_title", "action": "fill_null", "default": ""},
+        {"column": "review_comment_message", "action": "fill_null", "default": ""},
+        {"column": "review_creation_date", "action": "to_timestamp"},
+        {"column": "review_answer_timestamp", "action": "to_timestamp"},
+    ],
+    "merge_keys": ["review_id"],
+    "dedup_keys": ["review_id"],
+}
+
+
+def spec_driven_transform(spark: SparkSession, raw_dir: str, name: str = "order_reviews",
+                          config: dict | None = None) -> DataFrame:
+    """Refine one bronze table by a spec given as a plain dict, and write it to silver."""
+    lh = lakehouse(spark, raw_dir, "spec-transform")
+    spec = spec_from_dict(name, config or REVIEWS_SPEC_CONFIG)
+    backfill_bronze(lh, (name,))
+    lh.store.replace(refine(lh.bronze(name), spec, lh.lookup), SILVER, name)
+    return lh.silver(name)

@@ -158,7 +158,8 @@ class BronzeLoader:
             return 0
         return self.store.read(BRONZE, spec.name).count()
 
-    def _check(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+    def check_schema(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """``df`` checked (and, when evolving, aligned) against the stored bronze schema."""
         stored = self._stored_schema(spec)
         if stored is None:
             return df
@@ -175,7 +176,7 @@ class BronzeLoader:
         df = self._bronze_rows(spec, landing, load_time)
         if number == 1:
             return self.store.replace(df, BRONZE, spec.name, FACT_PARTITIONING)
-        df = self._check(spec, df)
+        df = self.check_schema(spec, df)
         return self.store.replace_partitions(df, BRONZE, spec.name, FACT_PARTITIONING)
 
     def load_all_landings(self, spec: TableSpec, load_time: dt.datetime) -> int:
@@ -195,7 +196,7 @@ class BronzeLoader:
         and holds one value per landing, so it stays small (a few per day)
         however much data each landing carries, and is broadcast.
         """
-        df = self._check(spec, df)
+        df = self.check_schema(spec, df)
         if self.store.exists(BRONZE, spec.name):
             loaded = (self.store.read(BRONZE, spec.name)
                       .select("landed_at").distinct())
