@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import history, quality, reports
+from ledgerline.operators import history, models, quality, reports
 from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import collapse, drop_outlying_points, refine
 from ledgerline.operators.rules import apply_rules
@@ -487,3 +487,15 @@ def spec_driven_transform(spark: SparkSession, raw_dir: str, name: str = "order_
     backfill_bronze(lh, (name,))
     lh.store.replace(refine(lh.bronze(name), spec, lh.lookup), SILVER, name)
     return lh.silver(name)
+
+
+# -- models --------------------------------------------------------------------------------
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late-delivery probability for orders purchased April-July 2018, trained on earlier ones."""
+    return models.late_delivery(views(spark, raw_dir).fact)
+
+
+def negative_review_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Negative-review probability for orders from April 2018 on, trained on earlier ones."""
+    v = views(spark, raw_dir)
+    return models.negative_review(v.fact, gold_ops.review_rollup(v.silver("order_reviews")))
