@@ -42,6 +42,7 @@ class TableStore:
         self.register_tables = register
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._registered: dict[tuple[str, str], str] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -69,9 +70,16 @@ class TableStore:
         return sorted(out)
 
     def location(self, layer: str, name: str) -> str | None:
-        """Folder of the newest complete version, or None."""
-        done = [p for _, p, ok in self._versions(layer, name) if ok]
-        return done[-1] if done else None
+        """Folder of the newest complete version, or None (one glob, no per-version calls)."""
+        d = self.table_dir(layer, name)
+        found = self._fs(d).globStatus(self._path(f"{d}/{VERSION_PREFIX}*/_SUCCESS"))
+        best = None
+        for st in found or []:
+            folder = st.getPath().getParent()
+            n = folder.getName()
+            if n[1:].isdigit() and (best is None or int(n[1:]) > best[0]):
+                best = (int(n[1:]), folder.toString())
+        return best[1] if best else None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.location(layer, name) is not None
@@ -106,9 +114,11 @@ class TableStore:
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the table's next version; returns rows written."""
-        versions = self._versions(layer, name)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{nxt:08d}"
+        d = self.table_dir(layer, name)
+        taken = self._fs(d).globStatus(self._path(f"{d}/{VERSION_PREFIX}*")) or []
+        numbers = [int(st.getPath().getName()[1:]) for st in taken
+                   if st.getPath().getName()[1:].isdigit()]
+        path = f"{d}/{VERSION_PREFIX}{max(numbers, default=0) + 1:08d}"
         rows = self._write(df, path, "errorifexists", partition_by)
         self.register(layer, name)
         return rows
@@ -136,14 +146,22 @@ class TableStore:
     def database(self, layer: str) -> str:
         return f"{self.database_prefix}{layer}"
 
-    def register(self, layer: str, name: str) -> None:
-        """Point ``<layer>.<name>`` in the session catalog at the current version."""
-        if not self.register_tables:
+    def register(self, layer: str, name: str, force: bool = False) -> None:
+        """Point ``<layer>.<name>`` in the session catalog at the current version.
+
+        Nothing to do when the entry already points there (an append or a
+        partition overwrite keeps the version folder).
+        """
+        if not self.register_tables and not force:
             return
         path = self.location(layer, name)
         if path is None:
             return
         db = self.database(layer)
+        if self._registered.get((layer, name)) == path:
+            self.spark.catalog.refreshTable(f"`{db}`.`{name}`")
+            return
+        self._registered[(layer, name)] = path
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING {self.fmt} LOCATION '{path}'")

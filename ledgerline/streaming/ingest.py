@@ -37,9 +37,15 @@ def start_ingest(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
 def ingest_new_files(lh: Lakehouse, specs, folders, checkpoints, fmt: str = "parquet",
                      files_per_batch: int = 1) -> None:
     """Ingest several tables' landing folders, one concurrent stream per table."""
-    queries = [start_ingest(lh, s, f, c, fmt, files_per_batch)
-               for s, f, c in zip(specs, folders, checkpoints)]
-    await_all(*queries)
+    registering, lh.store.register_tables = lh.store.register_tables, False
+    try:
+        queries = [start_ingest(lh, s, f, c, fmt, files_per_batch)
+                   for s, f, c in zip(specs, folders, checkpoints)]
+        await_all(*queries)
+    finally:
+        lh.store.register_tables = registering
+    for s in specs:
+        lh.store.register("bronze", s.name)
 
 
 def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
@@ -48,8 +54,6 @@ def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(batch.landing_batch == "live") if live_only else batch
-        if rows.isEmpty():
-            return
         now = utc_now()
         changes = stamp(change_set(with_audit(rows, spec, now), spec), now)
         if lh.store.exists(SILVER, spec.name):
@@ -59,4 +63,10 @@ def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
         lh.store.replace(merged, SILVER, spec.name)
 
     stream = landing_stream(lh.spark, folder, spec.raw_schema, fmt, files_per_batch)
-    return run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
+    registering, lh.store.register_tables = lh.store.register_tables, False
+    try:
+        query = run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
+    finally:
+        lh.store.register_tables = registering
+    lh.store.register(SILVER, spec.name)
+    return query

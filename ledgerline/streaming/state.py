@@ -84,9 +84,10 @@ def _status_moves(columns: Sequence[str]):
 
 
 def status_counts(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
-                  name: str = "order_status_counts", state_partitions: int | None = None) -> DataFrame:
+                  files_per_batch: int = 1, name: str = "order_status_counts",
+                  state_partitions: int | None = None) -> DataFrame:
     """Orders per current status after every landing in ``folder`` has streamed in."""
-    stream = landing_stream(lh.spark, folder, schema)
+    stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
     moves = stream.groupBy("order_id").applyInPandasWithState(
         _status_moves(stream.columns), STATUS_DELTA, STATUS_STATE, "append",
         GroupStateTimeout.NoTimeout)
@@ -112,9 +113,10 @@ def _first_arrival(columns: Sequence[str], key: str):
 
 
 def first_seen(lh: Lakehouse, folder: str, schema: str, key: str, checkpoint: str,
-               name: str, state_partitions: int | None = None) -> DataFrame:
+               name: str = "first_seen", files_per_batch: int = 1,
+               state_partitions: int | None = None) -> DataFrame:
     """One row per ``key``: its first arrival; later versions and repeats are ignored."""
-    stream = landing_stream(lh.spark, folder, schema)
+    stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
     out_schema = stream.schema
     firsts = stream.groupBy(key).applyInPandasWithState(
         _first_arrival(stream.columns, key), out_schema, "seen boolean", "append",
@@ -143,11 +145,12 @@ def _known_orders():
 
 
 def landing_monitor(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
+                    files_per_batch: int = 1,
                     name: str = "live_landing_monitor", landing: str = "live",
                     state_partitions: int | None = None) -> DataFrame:
     """Per landing of ``landing``: rows, distinct orders, new and updated orders."""
-    stream = landing_stream(lh.spark, folder, schema).select("order_id", "landed_at",
-                                                             "landing_batch")
+    stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch).select(
+        "order_id", "landed_at", "landing_batch")
     marks = stream.groupBy("order_id").applyInPandasWithState(
         _known_orders(), ORDER_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     run_available(marks.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
