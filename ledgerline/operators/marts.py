@@ -35,6 +35,17 @@ FACT_COLUMNS = (
 )
 
 
+# The silver columns the fact table reads, per input table, in argument order.
+FACT_INPUTS = {
+    "orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+               "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "order_items": ("order_id", "order_item_id", "product_id", "seller_id", "price",
+                    "freight_value"),
+    "order_payments": ("order_id", "payment_type", "payment_installments", "payment_value"),
+    "order_reviews": ("order_id", "review_score"),
+}
+
+
 def exact_total(c: str) -> Column:
     """Unrounded exact sum as a double; the same value whatever the summation order."""
     return F.sum(as_exact(c)).cast(T.DoubleType())

@@ -77,8 +77,29 @@ def dedup(df: DataFrame, keys: Sequence[str], sequence: str | None = "landed_at"
 LookupResolver = Callable[[str], DataFrame]
 
 
-def refine(bronze: DataFrame, spec: TableSpec, resolve: LookupResolver | None = None) -> DataFrame:
-    """Apply ``spec`` to a bronze table: rules, lookup join, collapse, dedup."""
+def narrow_for_dedup(df: DataFrame, keys: Sequence[str], sequence: str | None,
+                     columns: Sequence[str]) -> DataFrame:
+    """Drop the columns a dedup does not need to pick the right values of ``columns``.
+
+    The winner of a key is decided by the sequence, then the other columns
+    left to right. Columns after the last one the caller needs can only break
+    ties between rows that already agree on every needed column, so they are
+    dropped before the shuffle. Readers of a few columns (e.g. the review
+    score) then never move wide text (the review messages) across the network.
+    """
+    order = [c for c in df.columns if c not in keys and c != sequence]
+    last = max((order.index(c) for c in columns if c in order), default=-1)
+    keep = [*keys, *([sequence] if sequence in df.columns else []), *order[: last + 1]]
+    return df.select(*keep)
+
+
+def refine(bronze: DataFrame, spec: TableSpec, resolve: LookupResolver | None = None,
+           columns: Sequence[str] | None = None) -> DataFrame:
+    """Apply ``spec`` to a bronze table: rules, lookup join, collapse, dedup.
+
+    With ``columns``, only those output columns are returned, and the dedup
+    carries only what it needs to choose them (see ``narrow_for_dedup``).
+    """
     df = apply_rules(bronze, spec.rules)
     if spec.join is not None:
         if resolve is None:
@@ -86,7 +107,10 @@ def refine(bronze: DataFrame, spec: TableSpec, resolve: LookupResolver | None =
         df = lookup_join(df, resolve(spec.join.source_table), spec.join)
     if spec.aggregate is not None:
         df = collapse(df, spec.aggregate)
-    return dedup(df, spec.dedup_keys, spec.sequence)
+    if columns is not None and spec.dedup_keys:
+        df = narrow_for_dedup(df, spec.dedup_keys, spec.sequence, columns)
+    df = dedup(df, spec.dedup_keys, spec.sequence)
+    return df.select(*columns) if columns is not None else df
 
 
 def as_of(bronze: DataFrame, spec: TableSpec, cutoff, resolve: LookupResolver | None = None,

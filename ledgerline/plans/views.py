@@ -41,16 +41,17 @@ class LayerViews:
         spec = self.specs[name]
         return with_audit(self.source.all_rows(spec), spec, self.load_time)
 
-    def silver(self, name: str) -> DataFrame:
-        return refine(self.bronze(name), self.specs[name], self.silver)
+    def silver(self, name: str, columns=None) -> DataFrame:
+        """The silver table, or only ``columns`` of it (a cheaper plan, same values)."""
+        return refine(self.bronze(name), self.specs[name], self.silver, columns)
 
     def silver_as_of(self, name: str, cutoff) -> DataFrame:
         return as_of(self.bronze(name), self.specs[name], cutoff, self.silver)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold_ops.fact_order_items(self.silver("orders"), self.silver("order_items"),
-                                         self.silver("order_payments"), self.silver("order_reviews"))
+        return gold_ops.fact_order_items(
+            *[self.silver(n, cols) for n, cols in gold_ops.FACT_INPUTS.items()])
 
     def mart(self, name: str) -> DataFrame:
         return gold_ops.MARTS[name](self.fact)
