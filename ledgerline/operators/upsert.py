@@ -59,15 +59,19 @@ def with_merge_column(target: DataFrame) -> DataFrame:
     return target.withColumn(MERGE_TIMESTAMP, F.lit(None).cast(T.TimestampType()))
 
 
-def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key has no change, plus all change rows (NULL-safe keys)."""
-    target = with_merge_column(target)
     change_keys = changes.select(*keys).alias("c")
     t = target.alias("t")
     kept = t.join(change_keys, _key_match(t, change_keys, keys), "left_anti")
     return kept.select(*target.columns).unionByName(changes.select(*target.columns))
 
 
+def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Upsert stamped ``changes`` into ``target``; untouched rows keep a NULL merge time."""
+    return replace_keys(with_merge_column(target), changes, keys)
+
+
 def matched_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Change rows whose key exists in the target (NULL-safe)."""
     t = target.select(*keys).alias("t")

@@ -20,7 +20,7 @@ from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import collapse, drop_outlying_points, refine
 from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.upsert import LIVE_BATCH_ID, change_set, live_rows
-from ledgerline.plans import commerce
+from ledgerline.plans import commerce, incremental
 from ledgerline.plans.layers import FACT, SILVER, Lakehouse
 from ledgerline.plans.views import LayerViews
 from ledgerline.session import configure, new_run_root
@@ -499,3 +499,16 @@ def negative_review_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Negative-review probability for orders from April 2018 on, trained on earlier ones."""
     v = views(spark, raw_dir)
     return models.negative_review(v.fact, gold_ops.review_rollup(v.silver("order_reviews")))
+
+
+# -- incremental refresh ---------------------------------------------------------------------
+# Live drops applied together in one refresh step when catching up a backlog.
+LIVE_DROPS_PER_STEP = 64
+
+
+def incremental_mart_refresh(spark: SparkSession, raw_dir: str,
+                             live_per_step: int = LIVE_DROPS_PER_STEP) -> DataFrame:
+    """Apply the landings in order to silver and gold incrementally; return seller performance."""
+    lh = lakehouse(spark, raw_dir, "incremental")
+    incremental.refresh_by_landing(lh, live_per_step)
+    return lh.gold("seller_performance")
