@@ -93,7 +93,8 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, per_category
 def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
     monthly = fact.groupBy("seller_id", month_of("purchase_timestamp").alias("month")).agg(
         F.sum(as_exact("price")).alias("exact_revenue"))
-    w = (Window.partitionBy("seller_id").orderBy("month")
+    # Lines without a purchase time have no month; they form their own running total.
+    w = (Window.partitionBy("seller_id", F.col("month").isNull()).orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.select(
         "seller_id", "month", rounded(F.col("exact_revenue"), 2).alias("revenue"),

@@ -199,6 +199,105 @@ ORDER_STATUS_FUNNEL_SQL = (
     f"FROM ({SILVER_ORDERS_SQL}) GROUP BY order_status"
 )
 
+def _with_state() -> str:
+    return (f"SELECT f.*, c.customer_state FROM ({FACT_ORDER_ITEMS_SQL}) f "
+            f"LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id")
+
+
+_PRODUCTS_CLEAN = (
+    "SELECT p.product_id, p.product_category_name, p.product_name_length, "
+    "p.product_description_length, p.product_photos_qty, p.product_weight_g, "
+    "CAST(NULL AS TIMESTAMP) AS ingestion_timestamp, 'products_dataset.csv' AS source_file, "
+    "'batch_1' AS batch_id, coalesce(t.product_category_name_english, 'unknown') "
+    "AS product_category_name_english FROM (SELECT product_id, "
+    "coalesce(product_category_name, 'unknown') AS product_category_name, "
+    "product_name_lenght AS product_name_length, "
+    "product_description_lenght AS product_description_length, product_photos_qty, "
+    f"product_weight_g FROM raw_products) p LEFT JOIN ({SILVER_CATEGORY_TRANSLATION_SQL}) t "
+    "ON p.product_category_name = t.product_category_name"
+)
+SILVER_PRODUCTS_SQL = _latest(
+    _PRODUCTS_CLEAN, "product_id",
+    ["product_category_name", "product_name_length", "product_description_length",
+     "product_photos_qty", "product_weight_g", "source_file", "batch_id",
+     "product_category_name_english"], newest=False)
+
+
+def _with_category() -> str:
+    return (f"SELECT f.*, coalesce(p.product_category_name_english, 'unknown') AS category "
+            f"FROM ({FACT_ORDER_ITEMS_SQL}) f LEFT JOIN ({SILVER_PRODUCTS_SQL}) p "
+            "ON f.product_id = p.product_id")
+
+
+STATE_MONTHLY_SALES_SQL = (
+    "SELECT customer_state, CAST(date_trunc('month', purchase_timestamp) AS DATE) AS month, "
+    "count(DISTINCT order_id) AS orders, count(*) AS lines, "
+    f"{_round_sum('price', 2)} AS revenue FROM ({_with_state()}) GROUP BY 1, 2"
+)
+DELIVERY_PERFORMANCE_BY_STATE_SQL = (
+    "SELECT customer_state, count(*) AS lines, count(delivered_date) AS delivered_lines, "
+    "CASE WHEN count(delivered_date) = 0 THEN NULL ELSE CAST(round(CAST(sum(on_time_flag) AS "
+    "DECIMAL(38,10)) * 100 / count(delivered_date), 1) AS DOUBLE) END AS on_time_rate, "
+    f"{_round_mean('delivery_days', 1)} AS avg_delivery_days FROM ({_with_state()}) GROUP BY 1"
+)
+CATEGORY_SALES_SUMMARY_SQL = (
+    "SELECT category, count(*) AS lines, count(DISTINCT order_id) AS orders, "
+    f"{_round_sum('price', 2)} AS revenue, {_round_sum('freight_value', 2)} AS freight "
+    f"FROM ({_with_category()}) GROUP BY 1"
+)
+CANCELLED_REVENUE_BY_SELLER_SQL = (
+    "SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders, "
+    f"{_round_sum('price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) "
+    "WHERE order_status IN ('canceled', 'unavailable') GROUP BY 1"
+)
+LATE_DELIVERY_ORDERS_SQL = (
+    "SELECT order_id, max(customer_id) AS customer_id, max(order_status) AS order_status, "
+    "CAST(max(date_diff('day', order_estimated_delivery_date, delivered_date)) AS INTEGER) "
+    f"AS days_late FROM ({FACT_ORDER_ITEMS_SQL}) WHERE delay_flag = 1 GROUP BY 1"
+)
+ORDERS_WITHOUT_ITEMS_SQL = (
+    f"SELECT o.order_id, o.order_status, o.order_purchase_timestamp FROM ({SILVER_ORDERS_SQL}) o "
+    f"WHERE NOT EXISTS (SELECT 1 FROM ({SILVER_ORDER_ITEMS_SQL}) i WHERE i.order_id = o.order_id)"
+)
+PAYMENT_MIX_SUMMARY_SQL = (
+    "SELECT payment_type, count(*) AS payments, "
+    "CAST(round(sum(CAST(payment_value AS DECIMAL(28,10))), 2) AS DOUBLE) AS total_value, "
+    "CAST(round(sum(CAST(payment_value AS DECIMAL(28,10))) * 100 / "
+    "sum(sum(CAST(payment_value AS DECIMAL(28,10)))) OVER (), 2) AS DOUBLE) AS value_share, "
+    f"{_round_mean('payment_installments', 2)} AS avg_installments "
+    f"FROM ({SILVER_ORDER_PAYMENTS_SQL}) GROUP BY 1"
+)
+ORDER_LIFECYCLE_ANOMALIES_SQL = (
+    "SELECT order_id, anomaly FROM ("
+    "SELECT order_id, 'approved_before_purchase' AS anomaly FROM o WHERE order_approved_at < order_purchase_timestamp "
+    "UNION ALL SELECT order_id, 'carrier_before_approval' FROM o WHERE order_delivered_carrier_date < order_approved_at "
+    "UNION ALL SELECT order_id, 'delivered_before_carrier' FROM o WHERE order_delivered_customer_date < order_delivered_carrier_date "
+    "UNION ALL SELECT order_id, 'delivered_before_purchase' FROM o WHERE order_delivered_customer_date < order_purchase_timestamp "
+    "UNION ALL SELECT order_id, 'delivery_without_status' FROM o WHERE order_delivered_customer_date IS NOT NULL AND order_status IS DISTINCT FROM 'delivered' "
+    "UNION ALL SELECT order_id, 'status_without_delivery' FROM o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL)"
+)
+ORDER_LIFECYCLE_ANOMALIES_SQL = f"WITH o AS ({SILVER_ORDERS_SQL}) " + ORDER_LIFECYCLE_ANOMALIES_SQL
+SELLER_MONTHLY_REVENUE_SQL = (
+    "SELECT seller_id, month, CAST(round(rev, 2) AS DOUBLE) AS revenue, "
+    "CAST(round(sum(rev) OVER (PARTITION BY seller_id, month IS NULL ORDER BY month ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS cumulative_revenue FROM ("
+    "SELECT seller_id, CAST(date_trunc('month', purchase_timestamp) AS DATE) AS month, "
+    f"sum(CAST(price AS DECIMAL(28,10))) AS rev FROM ({FACT_ORDER_ITEMS_SQL}) GROUP BY 1, 2)"
+)
+TOP_PRODUCTS_PER_CATEGORY_SQL = (
+    "SELECT category, CAST(rank AS INTEGER) AS rank, product_id, lines, "
+    "CAST(round(s, 2) AS DOUBLE) AS sales FROM (SELECT category, product_id, lines, s, "
+    "row_number() OVER (PARTITION BY category ORDER BY s DESC NULLS LAST, product_id ASC) AS rank "
+    "FROM (SELECT category, product_id, count(*) AS lines, sum(CAST(price AS DECIMAL(28,10))) AS s "
+    f"FROM ({_with_category()}) GROUP BY 1, 2)) WHERE rank <= 3"
+)
+REVIEW_RESPONSE_TIME_SQL = (
+    "SELECT review_score, count(*) AS reviews, CAST(round(avg(CAST(epoch_us(review_answer_timestamp) "
+    "- epoch_us(review_creation_date) AS DECIMAL(38,0))) / 3600000000, 2) AS DOUBLE) "
+    f"AS avg_response_hours FROM ({SILVER_ORDER_REVIEWS_SQL}) GROUP BY 1"
+)
+
+
 BY_QUERY = {
     "silver_orders": SILVER_ORDERS_SQL,
     "silver_order_items": SILVER_ORDER_ITEMS_SQL,
@@ -216,4 +315,16 @@ BY_QUERY = {
     "product_performance": PRODUCT_PERFORMANCE_SQL,
     "monthly_order_kpis": MONTHLY_ORDER_KPIS_SQL,
     "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+    "state_monthly_sales": STATE_MONTHLY_SALES_SQL,
+    "delivery_performance_by_state": DELIVERY_PERFORMANCE_BY_STATE_SQL,
+    "category_sales_summary": CATEGORY_SALES_SUMMARY_SQL,
+    "cancelled_revenue_by_seller": CANCELLED_REVENUE_BY_SELLER_SQL,
+    "late_delivery_orders": LATE_DELIVERY_ORDERS_SQL,
+    "orders_without_items": ORDERS_WITHOUT_ITEMS_SQL,
+    "payment_mix_summary": PAYMENT_MIX_SUMMARY_SQL,
+    "order_lifecycle_anomalies": ORDER_LIFECYCLE_ANOMALIES_SQL,
+    "seller_monthly_revenue": SELLER_MONTHLY_REVENUE_SQL,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "review_response_time": REVIEW_RESPONSE_TIME_SQL,
 }
