@@ -67,3 +67,29 @@ def build_session(app: str = "ledgerline", master: str | None = None,
     for k, v in JOB_SETTINGS.items():
         b = b.config(k, v)
     return configure(b.getOrCreate())
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Stateful stream functions run in Python workers, which import this package
+    by name. The package is zipped once per session into the shared folder and
+    added with ``addPyFile``, the same as ``spark-submit --py-files``.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerline_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    base = shared_dir(spark)
+    local = base.startswith("/") or base.startswith("file:")
+    folder = Path(base.removeprefix("file:") if local else tempfile.mkdtemp(prefix="ledgerline-code-"))
+    target = folder / "ledgerline-code" / uuid.uuid4().hex[:12] / "ledgerline.zip"
+    target.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for f in sorted(package.rglob("*.py")):
+            zf.write(f, f.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(target))
+    sc._ledgerline_shipped = True

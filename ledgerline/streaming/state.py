@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.parsing import parse_timestamp
 from ledgerline.plans.layers import Lakehouse
+from ledgerline.session import ship_package
 from ledgerline.streaming.sources import landing_stream, run_available
 
 MONITOR = "monitor"
@@ -87,6 +88,7 @@ def status_counts(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
                   files_per_batch: int = 1, name: str = "order_status_counts",
                   state_partitions: int | None = None) -> DataFrame:
     """Orders per current status after every landing in ``folder`` has streamed in."""
+    ship_package(lh.spark)
     stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
     moves = stream.groupBy("order_id").applyInPandasWithState(
         _status_moves(stream.columns), STATUS_DELTA, STATUS_STATE, "append",
@@ -116,6 +118,7 @@ def first_seen(lh: Lakehouse, folder: str, schema: str, key: str, checkpoint: st
                name: str = "first_seen", files_per_batch: int = 1,
                state_partitions: int | None = None) -> DataFrame:
     """One row per ``key``: its first arrival; later versions and repeats are ignored."""
+    ship_package(lh.spark)
     stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
     out_schema = stream.schema
     firsts = stream.groupBy(key).applyInPandasWithState(
@@ -149,6 +152,7 @@ def landing_monitor(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
                     name: str = "live_landing_monitor", landing: str = "live",
                     state_partitions: int | None = None) -> DataFrame:
     """Per landing of ``landing``: rows, distinct orders, new and updated orders."""
+    ship_package(lh.spark)
     stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch).select(
         "order_id", "landed_at", "landing_batch")
     marks = stream.groupBy("order_id").applyInPandasWithState(
