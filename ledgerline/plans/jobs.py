@@ -21,7 +21,7 @@ from ledgerline.operators.refine import collapse, drop_outlying_points, refine
 from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.upsert import LIVE_BATCH_ID, change_set, live_rows
 from ledgerline.plans import commerce, incremental
-from ledgerline.plans.layers import FACT, SILVER, Lakehouse
+from ledgerline.plans.layers import FACT, Lakehouse
 from ledgerline.plans.views import LayerViews
 from ledgerline.session import configure, new_run_root
 from ledgerline.sources.bronze import BRONZE, FACT_PARTITIONING, results_frame, with_audit
@@ -238,7 +238,7 @@ def _numbered_silver(spark: SparkSession, raw_dir: str, label: str, names=FACT_N
     for name in names:
         spec = lh.by_name[name]
         numbered = lh.bronze(name).where(F.col("batch_id") != F.lit(LIVE_BATCH_ID))
-        lh.store.replace(refine(numbered, spec, lh.lookup), SILVER, name)
+        lh.write_silver(refine(numbered, spec, lh.lookup), spec)
     return lh
 
 
@@ -485,7 +485,7 @@ def spec_driven_transform(spark: SparkSession, raw_dir: str, name: str = "order_
     lh = lakehouse(spark, raw_dir, "spec-transform")
     spec = spec_from_dict(name, config or REVIEWS_SPEC_CONFIG)
     backfill_bronze(lh, (name,))
-    lh.store.replace(refine(lh.bronze(name), spec, lh.lookup), SILVER, name)
+    lh.write_silver(refine(lh.bronze(name), spec, lh.lookup), spec)
     return lh.silver(name)
 
 

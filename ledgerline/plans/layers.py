@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import refine
-from ledgerline.operators.upsert import change_set, live_rows, matched_keys, merge, stamp
+from ledgerline.operators.upsert import (MERGE_TIMESTAMP, change_set, live_rows, matched_keys, merge,
+                                         replace_keys, stamp)
 from ledgerline.plans import commerce
 from ledgerline.sources.bronze import BRONZE, BronzeLoader, LoadResult, utc_now
 from ledgerline.sources.storage import TableNotFound, TableStore
@@ -24,6 +26,7 @@ from ledgerline.spec import TableSpec
 SILVER = "silver"
 GOLD = "gold"
 FACT = "fact_order_items"
+BUCKET = "key_bucket"
 
 
 @dataclass
@@ -52,12 +55,13 @@ class Lakehouse:
     """Bronze, silver and gold tables of one store, built from one landing source."""
 
     def __init__(self, store: TableStore, source=None, specs: Sequence[TableSpec] = commerce.ALL,
-                 clock=utc_now) -> None:
+                 clock=utc_now, silver_buckets: int = 16) -> None:
         self.store = store
         self.source = source
         self.specs = list(specs)
         self.by_name = {s.name: s for s in self.specs}
         self.clock = clock
+        self.silver_buckets = silver_buckets
 
     @property
     def spark(self):
@@ -76,7 +80,52 @@ class Lakehouse:
 
     # -- silver ------------------------------------------------------------------
     def silver(self, name: str) -> DataFrame:
-        return self.store.read(SILVER, name)
+        df = self.store.read(SILVER, name)
+        return df.drop(BUCKET) if BUCKET in df.columns else df
+
+    def _bucketed(self, spec: TableSpec) -> bool:
+        return spec.is_fact and bool(spec.merge_keys) and self.silver_buckets > 0
+
+    def _bucket_of(self, spec: TableSpec):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in spec.merge_keys]), F.lit(self.silver_buckets))
+
+    def write_silver(self, df: DataFrame, spec: TableSpec) -> int:
+        """Replace a silver table; facts are laid out in buckets of their merge key.
+
+        Each bucket is one folder holding one file per write, so an upsert can
+        rewrite just the buckets its changes fall in (``upsert_silver``).
+        """
+        if not self._bucketed(spec):
+            return self.store.replace(df, SILVER, spec.name)
+        laid_out = df.withColumn(BUCKET, self._bucket_of(spec)).repartition(F.col(BUCKET))
+        return self.store.replace(laid_out, SILVER, spec.name, (BUCKET,))
+
+    def upsert_silver(self, spec: TableSpec, changes: DataFrame, stamped: bool = True) -> int:
+        """Merge ``changes`` into the silver table by merge key, rewriting only touched buckets.
+
+        The touched bucket numbers (at most ``silver_buckets`` small integers)
+        select the target partitions to read; the merged rows of those buckets
+        are checkpointed to the shared folder, cutting them loose from the files
+        about to be replaced, and then overwrite exactly those partitions.
+        Returns the rows written.
+        """
+        keys = list(spec.merge_keys)
+        combine = merge if stamped else replace_keys
+        if not self.store.exists(SILVER, spec.name):
+            return self.write_silver(changes, spec)
+        stored = self.store.read(SILVER, spec.name)
+        adds_column = stamped and MERGE_TIMESTAMP not in stored.columns
+        if not self._bucketed(spec) or BUCKET not in stored.columns or adds_column:
+            # The first merge adds the merge-time column to every file: a full rewrite.
+            return self.write_silver(combine(self.silver(spec.name), changes, keys), spec)
+        changes = changes.withColumn(BUCKET, self._bucket_of(spec))
+        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        if not touched:
+            return 0
+        target = stored.where(F.col(BUCKET).isin(touched))
+        merged = combine(target, changes.select(*[c for c in changes.columns]), keys)
+        merged = merged.select(*target.columns).repartition(F.col(BUCKET)).checkpoint()
+        return self.store.replace_partitions(merged, SILVER, spec.name, (BUCKET,))
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table: its silver version, or bronze when silver does not exist yet."""
@@ -89,7 +138,7 @@ class Lakehouse:
 
     def build_silver(self, spec: TableSpec) -> int:
         """Rebuild one silver table from all of its bronze rows."""
-        return self.store.replace(self.refined(spec), SILVER, spec.name)
+        return self.write_silver(self.refined(spec), spec)
 
     def silver_rebuild(self) -> list[TableReport]:
         """Every silver table, dimensions first, in declaration order.
@@ -137,14 +186,14 @@ class Lakehouse:
             if self.store.exists(SILVER, spec.name):
                 skipped.total_rows = self.silver(spec.name).count()
             return skipped
-        changes = stamp(change_set(live, spec), merge_time or self.clock())
+        changes = stamp(change_set(live, spec), merge_time or self.clock()).checkpoint()
         if not self.store.exists(SILVER, spec.name):
-            rows = self.store.replace(changes, SILVER, spec.name)
+            rows = self.write_silver(changes, spec)
             return MergeReport(spec.name, rows, rows, 0, rows, "merged")
-        target = self.silver(spec.name)
         n_changes = changes.count()
-        updated = matched_keys(target, changes, spec.merge_keys).count()
-        total = self.store.replace(merge(target, changes, spec.merge_keys), SILVER, spec.name)
+        updated = matched_keys(self.silver(spec.name), changes, spec.merge_keys).count()
+        self.upsert_silver(spec, changes)
+        total = self.silver(spec.name).count()
         return MergeReport(spec.name, n_changes, n_changes - updated, updated, total, "merged")
 
     def cdc_merge_all(self) -> list[MergeReport]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.operators.upsert import change_set, merge, stamp, with_merge_column
+from ledgerline.operators.upsert import change_set, stamp
 from ledgerline.plans.layers import SILVER, Lakehouse
 from ledgerline.sources.bronze import utc_now, with_audit
 from ledgerline.spec import TableSpec
@@ -55,12 +55,8 @@ def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
     def upsert(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(batch.landing_batch == "live") if live_only else batch
         now = utc_now()
-        changes = stamp(change_set(with_audit(rows, spec, now), spec), now)
-        if lh.store.exists(SILVER, spec.name):
-            merged = merge(lh.silver(spec.name), changes, spec.merge_keys)
-        else:
-            merged = with_merge_column(changes)
-        lh.store.replace(merged, SILVER, spec.name)
+        changes = stamp(change_set(with_audit(rows, spec, now), spec), now).checkpoint()
+        lh.upsert_silver(spec, changes)
 
     stream = landing_stream(lh.spark, folder, spec.raw_schema, fmt, files_per_batch)
     registering, lh.store.register_tables = lh.store.register_tables, False

@@ -71,3 +71,33 @@ def test_dedup_limits_rows_before_the_shuffle(spark, data_root):
     df.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, data_root):
+    import os
+    import datetime as dt
+
+    from ledgerline.operators.upsert import stamp
+    from ledgerline.plans.layers import BUCKET
+
+    lh = jobs.lakehouse(spark, str(data_root / "sf0.001"), "test-buckets")
+    jobs.backfill_bronze(lh, ("orders",))
+    spec = lh.by_name["orders"]
+    lh.build_silver(spec)
+    first = stamp(lh.silver("orders").limit(3), dt.datetime(2020, 1, 1))
+    lh.upsert_silver(spec, first)  # adds the merge-time column everywhere
+    folder = lh.store.location("silver", "orders").removeprefix("file:")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(folder, d)))
+                for d in os.listdir(folder) if d.startswith(BUCKET)}
+
+    before = files()
+    one = lh.silver("orders").where(F.col("order_id") == lh.silver("orders").first().order_id)
+    changed = stamp(one.drop("cdc_merge_timestamp").withColumn("order_status", F.lit("changed")),
+                    dt.datetime(2020, 1, 2))
+    lh.upsert_silver(spec, changed)
+    after = files()
+    differing = [d for d in before if before[d] != after.get(d)]
+    assert len(differing) == 1
+    assert lh.silver("orders").where(F.col("order_status") == "changed").count() == 1
