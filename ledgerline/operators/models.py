@@ -1,7 +1,7 @@
 """Order-level classifiers trained with Spark ML on a time-based split.
 
 Both models turn the gold fact table into one feature row per order with
-built-in aggregates, train a gradient-boosted tree classifier on orders
+built-in aggregates, train a random-forest classifier on orders
 purchased before a cutoff and score later orders. Training and scoring are
 distributed Spark ML stages; nothing is collected.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -31,10 +31,11 @@ SCORE_UNTIL = dt.datetime(2018, 8, 1)
 
 
 def _classifier(features: list[str], label: str, seed: int = 7) -> Pipeline:
+    """A random forest of shallow trees: robust on small training sets, trained in parallel."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
-                        stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
+    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=100,
+                                    maxDepth=5, seed=seed)
+    return Pipeline(stages=[assembler, forest])
 
 
 def _filled(rows: DataFrame, features: list[str]) -> DataFrame:
