@@ -230,3 +230,19 @@ def late_delivery_orders(fact: DataFrame) -> DataFrame:
         F.max("customer_id").alias("customer_id"), F.max("order_status").alias("order_status"),
         F.max(F.datediff(F.to_date("delivered_date"), F.to_date("order_estimated_delivery_date")))
         .cast(T.IntegerType()).alias("days_late"))
+
+
+def seller_state_flows(fact: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, lines and revenue per (seller state, customer state) pair.
+
+    Sellers are a small dimension (broadcast after a size check); customers
+    join by shuffle on ``customer_id``. Lines whose seller or customer is
+    missing fall under a NULL state.
+    """
+    s = sellers.select("seller_id", "seller_state")
+    c = customers.select("customer_id", "customer_state")
+    lines = join_small(fact.select("order_id", "seller_id", "customer_id", "price"), s,
+                       "seller_id", "left").join(c, "customer_id", "left")
+    return lines.groupBy("seller_state", "customer_state").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        exact_sum("price", 2).alias("revenue"))

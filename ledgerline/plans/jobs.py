@@ -512,3 +512,8 @@ def incremental_mart_refresh(spark: SparkSession, raw_dir: str,
     lh = lakehouse(spark, raw_dir, "incremental")
     incremental.refresh_by_landing(lh, live_per_step)
     return lh.gold("seller_performance")
+
+
+def seller_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue flowing from each seller state to each customer state."""
+    return reports.seller_state_flows(*_fact_and(spark, raw_dir, "sellers", "customers"))

@@ -297,6 +297,12 @@ REVIEW_RESPONSE_TIME_SQL = (
     f"AS avg_response_hours FROM ({SILVER_ORDER_REVIEWS_SQL}) GROUP BY 1"
 )
 
+SELLER_STATE_FLOWS_SQL = (
+    "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
+    f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
+    f"LEFT JOIN ({SILVER_SELLERS_SQL}) s ON f.seller_id = s.seller_id "
+    f"LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id GROUP BY 1, 2"
+)
 
 BY_QUERY = {
     "silver_orders": SILVER_ORDERS_SQL,
@@ -327,4 +333,5 @@ BY_QUERY = {
     "seller_monthly_revenue": SELLER_MONTHLY_REVENUE_SQL,
     "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
     "review_response_time": REVIEW_RESPONSE_TIME_SQL,
+    "seller_state_flows": SELLER_STATE_FLOWS_SQL,
 }

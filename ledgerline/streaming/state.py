@@ -170,13 +170,15 @@ DAILY = "purchase_date date, new_orders long"
 
 
 def daily_new_orders(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
-                     delay: str = "2 days", name: str = "daily_new_orders",
+                     delay_days: int = 2, name: str = "daily_new_orders",
                      state_partitions: int | None = None) -> DataFrame:
     """New orders per purchase day; rows older than the watermark are late and dropped."""
     stream = landing_stream(lh.spark, folder, schema)
     events = (stream.select("order_id", parse_timestamp("order_purchase_timestamp").alias("event_time"))
               .where(F.col("event_time").isNotNull())
-              .withWatermark("event_time", delay)
+              # Spark drops rows at or below the watermark; one extra millisecond keeps
+              # a row exactly on the boundary, so only strictly earlier rows are late.
+              .withWatermark("event_time", f"{delay_days} days 1 millisecond")
               .dropDuplicates(["order_id"]))
 
     def count(batch: DataFrame, epoch: int) -> None:
