@@ -297,6 +297,104 @@ REVIEW_RESPONSE_TIME_SQL = (
     f"AS avg_response_hours FROM ({SILVER_ORDER_REVIEWS_SQL}) GROUP BY 1"
 )
 
+_ORDER_COLS = ["customer_id", "order_status", *_ORDER_TIMES, "landing_batch", "source_file",
+               "batch_id"]
+LIVE_CHANGE_SET_SQL = _latest(_ORDERS_CLEAN + " WHERE landing_batch = 'live'", "order_id",
+                              _ORDER_COLS)
+SILVER_AS_OF_LANDING_SQL = _latest(
+    _ORDERS_CLEAN + " WHERE landed_at <= TIMESTAMP '2018-04-01 03:00:00'", "order_id", _ORDER_COLS)
+
+
+def _upsert(clean: str, key: str, others: list[str], key_cols: list[str], dedup: bool) -> str:
+    target_rows = f"SELECT * FROM ({clean}) WHERE landing_batch <> 'live'"
+    target = _latest(target_rows, key, others) if dedup else target_rows
+    changes = _latest(f"SELECT * FROM ({clean}) WHERE landing_batch = 'live'", key, others)
+    match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM c.{k}" for k in key_cols)
+    return (f"SELECT *, CAST(NULL AS TIMESTAMP) AS cdc_merge_timestamp FROM ({target}) t "
+            f"WHERE NOT EXISTS (SELECT 1 FROM ({changes}) c WHERE {match}) "
+            f"UNION ALL SELECT *, CAST(NULL AS TIMESTAMP) AS cdc_merge_timestamp FROM ({changes})")
+
+
+UPSERT_ORDERS_SQL = _upsert(_ORDERS_CLEAN, "order_id", _ORDER_COLS, ["order_id"], True)
+UPSERT_ORDER_ITEMS_SQL = _upsert(
+    _ITEMS_CLEAN, "order_id, order_item_id",
+    ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value", "landing_batch",
+     "source_file", "batch_id"], ["order_id", "order_item_id"], True)
+_PAYMENT_COLS = ["payment_type", "payment_installments", "payment_value", "landing_batch",
+                 "source_file", "batch_id"]
+UPSERT_ORDER_PAYMENTS_SQL = _upsert(
+    SILVER_ORDER_PAYMENTS_SQL, "order_id, payment_sequential", _PAYMENT_COLS,
+    ["order_id", "payment_sequential"], False)
+UPSERT_ORDER_REVIEWS_SQL = _upsert(
+    _REVIEWS_CLEAN, "review_id",
+    ["order_id", "review_score", "review_comment_title", "review_comment_message",
+     "review_creation_date", "review_answer_timestamp", "landing_batch", "source_file", "batch_id"],
+    ["review_id"], True)
+CDC_BOOTSTRAP_SQL = (f"SELECT *, CAST(NULL AS TIMESTAMP) AS cdc_merge_timestamp "
+                     f"FROM ({LIVE_CHANGE_SET_SQL})")
+
+REPEAT_CUSTOMER_SUMMARY_SQL = (
+    "SELECT c.customer_unique_id, count(DISTINCT f.customer_id) AS accounts, "
+    "count(DISTINCT f.order_id) AS orders, min(f.purchase_timestamp) AS first_purchase, "
+    "max(f.purchase_timestamp) AS last_purchase, count(DISTINCT f.order_id) >= 2 AS is_repeat "
+    f"FROM ({FACT_ORDER_ITEMS_SQL}) f JOIN ({SILVER_CUSTOMERS_SQL}) c "
+    "ON f.customer_id = c.customer_id GROUP BY 1"
+)
+UNTRANSLATED_CATEGORIES_SQL = (
+    "SELECT p.product_category_name, count(DISTINCT p.product_id) AS products, "
+    "CASE WHEN max(t.n) IS NULL THEN 'no_translation' ELSE 'null_translation' END AS reason "
+    f"FROM ({SILVER_PRODUCTS_SQL}) p LEFT JOIN (SELECT product_category_name, count(*) AS n, "
+    f"count(product_category_name_english) AS named FROM ({SILVER_CATEGORY_TRANSLATION_SQL}) "
+    "GROUP BY 1) t ON p.product_category_name = t.product_category_name "
+    "WHERE t.n IS NULL OR t.named = 0 GROUP BY 1"
+)
+FREIGHT_RATIO_BY_CATEGORY_SQL = (
+    "SELECT category, count(*) AS lines, CASE WHEN sum(CAST(price AS DECIMAL(28,10))) = 0 THEN NULL "
+    "ELSE CAST(round(sum(CAST(freight_value AS DECIMAL(28,10))) / sum(CAST(price AS DECIMAL(28,10))), 4) "
+    f"AS DOUBLE) END AS freight_ratio FROM ({_with_category()}) "
+    "WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1"
+)
+TOP_SELLERS_BY_REVENUE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, seller_id) AS INTEGER) "
+    f"AS rank, seller_id, total_revenue, total_orders FROM ({SELLER_PERFORMANCE_SQL}) "
+    "ORDER BY total_revenue DESC NULLS LAST, seller_id LIMIT 10"
+)
+PAYMENT_RECONCILIATION_SQL = (
+    "SELECT order_id, CAST(it AS DOUBLE) AS items_total, CAST(pt AS DOUBLE) AS paid_total, "
+    "CAST(pt - it AS DOUBLE) AS difference, CASE WHEN abs(pt - it) <= 0.01 THEN 'match' "
+    "WHEN pt - it > 0 THEN 'over' ELSE 'under' END AS status FROM ("
+    "SELECT i.order_id, round(i.s, 2) AS it, round(p.s, 2) AS pt FROM "
+    "(SELECT order_id, coalesce(sum(CAST(price AS DECIMAL(28,10))), 0) + "
+    f"coalesce(sum(CAST(freight_value AS DECIMAL(28,10))), 0) AS s FROM ({SILVER_ORDER_ITEMS_SQL}) "
+    "WHERE order_id IS NOT NULL GROUP BY 1) i JOIN "
+    "(SELECT order_id, coalesce(sum(CAST(payment_value AS DECIMAL(28,10))), 0) AS s "
+    f"FROM ({SILVER_ORDER_PAYMENTS_SQL}) WHERE order_id IS NOT NULL GROUP BY 1) p "
+    "ON i.order_id = p.order_id)"
+)
+LATE_ITEM_REPORT_SQL = (
+    "SELECT i.landing_batch, count(*) AS item_rows, count(*) FILTER (WHERE i.landed_at > f.fl) "
+    "AS late_rows, coalesce(max(CAST(floor(date_diff('second', f.fl, i.landed_at) / 3600) AS BIGINT)) "
+    "FILTER (WHERE i.landed_at > f.fl), 0) AS max_delay_hours FROM raw_order_items i JOIN "
+    "(SELECT order_id, min(landed_at) AS fl FROM raw_orders GROUP BY 1) f ON i.order_id = f.order_id "
+    "GROUP BY 1"
+)
+CUSTOMER_GEO_ENRICHMENT_SQL = (
+    "SELECT c.customer_id, c.customer_zip_code_prefix, c.customer_state, g.lat AS geolocation_lat, "
+    f"g.lng AS geolocation_lng FROM ({SILVER_CUSTOMERS_SQL}) c LEFT JOIN "
+    "(SELECT geolocation_zip_code_prefix AS p, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng "
+    "FROM raw_geolocation GROUP BY 1) g ON c.customer_zip_code_prefix = g.p"
+)
+_GEO_FIRST = (
+    "arg_min({'city': geolocation_city, 'state': geolocation_state}, (geolocation_lat, "
+    "geolocation_lng, geolocation_city IS NULL, geolocation_city, geolocation_state IS NULL, "
+    "geolocation_state))"
+)
+SILVER_GEOLOCATION_SQL = (
+    "SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat, "
+    f"avg(geolocation_lng) AS geolocation_lng, {_GEO_FIRST}.city AS geolocation_city, "
+    f"{_GEO_FIRST}.state AS geolocation_state FROM raw_geolocation GROUP BY 1"
+)
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -334,4 +432,19 @@ BY_QUERY = {
     "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
     "review_response_time": REVIEW_RESPONSE_TIME_SQL,
     "seller_state_flows": SELLER_STATE_FLOWS_SQL,
+    "live_change_set": LIVE_CHANGE_SET_SQL,
+    "silver_as_of_landing": SILVER_AS_OF_LANDING_SQL,
+    "upsert_orders": UPSERT_ORDERS_SQL,
+    "upsert_order_items": UPSERT_ORDER_ITEMS_SQL,
+    "upsert_order_payments": UPSERT_ORDER_PAYMENTS_SQL,
+    "upsert_order_reviews": UPSERT_ORDER_REVIEWS_SQL,
+    "cdc_bootstrap": CDC_BOOTSTRAP_SQL,
+    "repeat_customer_summary": REPEAT_CUSTOMER_SUMMARY_SQL,
+    "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
+    "freight_ratio_by_category": FREIGHT_RATIO_BY_CATEGORY_SQL,
+    "top_sellers_by_revenue": TOP_SELLERS_BY_REVENUE_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "late_item_report": LATE_ITEM_REPORT_SQL,
+    "customer_geo_enrichment": CUSTOMER_GEO_ENRICHMENT_SQL,
+    "silver_geolocation": SILVER_GEOLOCATION_SQL,
 }
