@@ -395,6 +395,87 @@ SILVER_GEOLOCATION_SQL = (
     f"{_GEO_FIRST}.state AS geolocation_state FROM raw_geolocation GROUP BY 1"
 )
 
+def _bronze(table: str, source: str, fact: bool = True) -> str:
+    batch = _batch_id() if fact else "'batch_1'"
+    return (f"SELECT *, CAST(NULL AS TIMESTAMP) AS ingestion_timestamp, '{source}' AS source_file, "
+            f"{batch} AS batch_id FROM {table}")
+
+
+BRONZE_DIMENSION_LOAD_SQL = _bronze("raw_customers", "customers_dataset.csv", fact=False)
+BRONZE_FACT_BATCH_LOAD_SQL = _bronze("raw_order_items", "order_items_dataset.csv") + \
+    " WHERE landing_batch IN ('batch_1', 'batch_2', 'batch_3', 'batch_4')"
+BRONZE_LIVE_APPEND_SQL = _bronze("raw_orders", "orders_dataset.csv")
+BRONZE_BATCH_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE landing_batch = 'live') AS rows_loaded, "
+    f"count(*) AS total_rows, 'ok' AS status FROM raw_{t}"
+    for t in ("orders", "order_items", "order_payments", "order_reviews"))
+
+_SILVER_COUNTS = [
+    ("category_translation", SILVER_CATEGORY_TRANSLATION_SQL),
+    ("geolocation", SILVER_GEOLOCATION_SQL), ("sellers", SILVER_SELLERS_SQL),
+    ("customers", SILVER_CUSTOMERS_SQL), ("products", SILVER_PRODUCTS_SQL),
+    ("orders", SILVER_ORDERS_SQL), ("order_items", SILVER_ORDER_ITEMS_SQL),
+    ("order_payments", SILVER_ORDER_PAYMENTS_SQL), ("order_reviews", SILVER_ORDER_REVIEWS_SQL),
+]
+SILVER_REBUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count, 'ok' AS status FROM ({q})"
+    for n, q in _SILVER_COUNTS)
+GOLD_REBUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({q})"
+    for n, q in (("fact_order_items", FACT_ORDER_ITEMS_SQL), ("order_summary", ORDER_SUMMARY_SQL),
+                 ("customer_metrics", CUSTOMER_METRICS_SQL),
+                 ("seller_performance", SELLER_PERFORMANCE_SQL),
+                 ("product_performance", PRODUCT_PERFORMANCE_SQL)))
+
+_RAW_DEDUP_TABLES = ("orders", "order_items", "order_payments", "order_reviews", "customers",
+                     "sellers", "products", "geolocation", "category_translation")
+_BATCH_OF = {t: ("landing_batch" if i < 4 else "'batch_1'") for i, t in enumerate(_RAW_DEDUP_TABLES)}
+DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {_BATCH_OF[t]} AS landing_batch, "
+    f"CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, "
+    f"CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows FROM "
+    f"(SELECT *, count(*) AS n FROM raw_{t} GROUP BY ALL) GROUP BY 2"
+    for t in _RAW_DEDUP_TABLES)
+
+_CHECKS = {
+    "orders": [(c, "time") for c in _ORDER_TIMES],
+    "order_items": [("price", "decimal"), ("freight_value", "decimal")],
+    "order_payments": [("payment_value", "decimal"), ("payment_installments", "integer")],
+    "order_reviews": [("review_score", "integer"), ("review_creation_date", "time"),
+                      ("review_answer_timestamp", "time")],
+}
+_PARSE = {"decimal": _dec, "integer": _int, "time": _ts}
+CAST_FAILURE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, landing_batch, count({c}) AS rows_checked, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_PARSE[k](c)}) IS NULL) AS rows_failed "
+    f"FROM raw_{t} GROUP BY landing_batch HAVING count({c}) > 0"
+    for t, cols in _CHECKS.items() for c, k in cols)
+
+_REFS = [("order_items", "order_id", "orders", "order_id"),
+         ("order_payments", "order_id", "orders", "order_id"),
+         ("order_reviews", "order_id", "orders", "order_id"),
+         ("orders", "customer_id", "customers", "customer_id"),
+         ("order_items", "product_id", "products", "product_id"),
+         ("order_items", "seller_id", "sellers", "seller_id")]
+_SILVER_BY_NAME = dict(_SILVER_COUNTS)
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, "
+    f"count(*) AS rows_checked, count(*) FILTER (WHERE x.{col} IS NULL OR NOT EXISTS "
+    f"(SELECT 1 FROM ({_SILVER_BY_NAME[p]}) y WHERE y.{pk} = x.{col})) AS rows_unmatched "
+    f"FROM ({_SILVER_BY_NAME[c]}) x"
+    for c, col, p, pk in _REFS)
+
+SILVER_HISTORY_BY_LANDING_SQL = (
+    "WITH v AS (" + _latest(_ORDERS_CLEAN, "order_id, landed_at", _ORDER_COLS, newest=False)
+    + "), t AS (SELECT landed_at, min(landing_batch) AS landing_batch FROM raw_orders GROUP BY 1), "
+    "s AS (SELECT t.landed_at, t.landing_batch, v.order_id, arg_max({'st': v.order_status}, "
+    "v.landed_at).st AS st FROM t JOIN v ON v.landed_at <= t.landed_at GROUP BY 1, 2, 3) "
+    "SELECT landed_at, landing_batch, count(*) AS orders, "
+    "count(*) FILTER (WHERE st = 'delivered') AS delivered_orders, "
+    "count(*) FILTER (WHERE st IS NULL OR st NOT IN ('delivered', 'canceled', 'unavailable')) "
+    "AS open_orders FROM s GROUP BY 1, 2"
+)
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -447,4 +528,16 @@ BY_QUERY = {
     "late_item_report": LATE_ITEM_REPORT_SQL,
     "customer_geo_enrichment": CUSTOMER_GEO_ENRICHMENT_SQL,
     "silver_geolocation": SILVER_GEOLOCATION_SQL,
+    "bronze_dimension_load": BRONZE_DIMENSION_LOAD_SQL,
+    "bronze_fact_batch_load": BRONZE_FACT_BATCH_LOAD_SQL,
+    "bronze_live_append": BRONZE_LIVE_APPEND_SQL,
+    "bronze_batch_ingest": BRONZE_BATCH_INGEST_SQL,
+    "silver_rebuild": SILVER_REBUILD_SQL,
+    "gold_rebuild": GOLD_REBUILD_SQL,
+    "duplicate_row_report": DUPLICATE_ROW_REPORT_SQL,
+    "cast_failure_report": CAST_FAILURE_REPORT_SQL,
+    "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
+    "silver_history_by_landing": SILVER_HISTORY_BY_LANDING_SQL,
+    "end_to_end_refresh": SELLER_PERFORMANCE_SQL,
+    "incremental_mart_refresh": SELLER_PERFORMANCE_SQL,
 }
