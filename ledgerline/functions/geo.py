@@ -17,8 +17,3 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
-
-def plausible_point(lat: Column, lng: Column, box: tuple[float, float, float, float]) -> Column:
-    """True when the point lies inside ``box`` = (min_lat, max_lat, min_lng, max_lng)."""
-    min_lat, max_lat, min_lng, max_lng = box
-    return lat.between(min_lat, max_lat) & lng.between(min_lng, max_lng)

@@ -17,7 +17,6 @@ from ledgerline.functions.geo import haversine_km
 from ledgerline.operators.joins import join_small
 
 UNKNOWN = "unknown"
-CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
 CANCELLED_STATUSES = ("canceled", "unavailable")
 
 

@@ -123,7 +123,7 @@ class Lakehouse:
         if not touched:
             return 0
         target = stored.where(F.col(BUCKET).isin(touched))
-        merged = combine(target, changes.select(*[c for c in changes.columns]), keys)
+        merged = combine(target, changes, keys)
         merged = merged.select(*target.columns).repartition(F.col(BUCKET)).checkpoint()
         return self.store.replace_partitions(merged, SILVER, spec.name, (BUCKET,))
 

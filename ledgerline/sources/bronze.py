@@ -32,7 +32,6 @@ from ledgerline.spec import TableSpec
 
 BRONZE = "bronze"
 LIVE_BATCH_ID = "live_stream"
-AUDIT_COLUMNS = ("ingestion_timestamp", "source_file", "batch_id")
 SELECTORS = ("1", "2", "3", "4", "live")
 FACT_PARTITIONING = ("batch_id",)
 

@@ -26,7 +26,6 @@ from ledgerline.spec import TableSpec
 
 LIVE = "live"
 NUMBERED = ("batch_1", "batch_2", "batch_3", "batch_4")
-LANDING_COLUMNS = ("landing_batch", "landed_at")
 
 
 def _normalise(df: DataFrame) -> DataFrame:
