@@ -15,5 +15,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     dlat = p2 - p1
     dlng = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Clamp rounding overshoot above 1; NULL stays NULL (least() would skip it).
+    clamped = F.when(a > F.lit(1.0), F.lit(1.0)).otherwise(a)
+    return F.lit(2 * radius) * F.asin(F.sqrt(clamped))
 

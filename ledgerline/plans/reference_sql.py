@@ -476,6 +476,20 @@ SILVER_HISTORY_BY_LANDING_SQL = (
     "AS open_orders FROM s GROUP BY 1, 2"
 )
 
+_CENTRES = ("SELECT geolocation_zip_code_prefix AS p, avg(geolocation_lat) AS lat, "
+            "avg(geolocation_lng) AS lng FROM raw_geolocation GROUP BY 1")
+_HAV = ("pow(sin(radians(c.lat - s.lat) / 2), 2) + cos(radians(s.lat)) * cos(radians(c.lat)) "
+        "* pow(sin(radians(c.lng - s.lng) / 2), 2)")
+SELLER_CUSTOMER_DISTANCE_SQL = (
+    "SELECT f.order_id, f.order_item_id, f.seller_id, f.customer_id, "
+    f"2 * 6371.0 * asin(sqrt(CASE WHEN {_HAV} > 1 THEN 1.0 ELSE {_HAV} END)) AS distance_km "
+    f"FROM ({FACT_ORDER_ITEMS_SQL}) f "
+    f"LEFT JOIN ({SILVER_SELLERS_SQL}) se ON f.seller_id = se.seller_id "
+    f"LEFT JOIN ({_CENTRES}) s ON se.seller_zip_code_prefix = s.p "
+    f"LEFT JOIN ({SILVER_CUSTOMERS_SQL}) cu ON f.customer_id = cu.customer_id "
+    f"LEFT JOIN ({_CENTRES}) c ON cu.customer_zip_code_prefix = c.p"
+)
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -513,6 +527,7 @@ BY_QUERY = {
     "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
     "review_response_time": REVIEW_RESPONSE_TIME_SQL,
     "seller_state_flows": SELLER_STATE_FLOWS_SQL,
+    "seller_customer_distance": SELLER_CUSTOMER_DISTANCE_SQL,
     "live_change_set": LIVE_CHANGE_SET_SQL,
     "silver_as_of_landing": SILVER_AS_OF_LANDING_SQL,
     "upsert_orders": UPSERT_ORDERS_SQL,

@@ -69,3 +69,13 @@ def test_dedup_is_deterministic_under_any_partitioning(spark):
         assert sorted(again, key=str) == expected
     got = {r["k"]: (r["landed_at"], r["v"]) for r in expected}
     assert got == {"k1": (2, "a"), None: (1, "n1"), "k2": (0, "y")}
+
+
+def test_distance_is_null_without_coordinates(spark):
+    from ledgerline.functions.geo import haversine_km
+
+    df = spark.createDataFrame([(-23.5, -46.6, -22.9, -43.2), (None, -46.6, -22.9, -43.2)],
+                               "a double, b double, c double, d double")
+    km = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")))
+          .collect()]
+    assert 350 < km[0] < 360 and km[1] is None
