@@ -402,8 +402,9 @@ def _bronze(table: str, source: str, fact: bool = True) -> str:
 
 
 BRONZE_DIMENSION_LOAD_SQL = _bronze("raw_customers", "customers_dataset.csv", fact=False)
-BRONZE_FACT_BATCH_LOAD_SQL = _bronze("raw_order_items", "order_items_dataset.csv") + \
-    " WHERE landing_batch IN ('batch_1', 'batch_2', 'batch_3', 'batch_4')"
+BRONZE_ORDER_ITEMS_SQL = _bronze("raw_order_items", "order_items_dataset.csv")
+BRONZE_FACT_BATCH_LOAD_SQL = (BRONZE_ORDER_ITEMS_SQL
+                              + " WHERE landing_batch IN ('batch_1', 'batch_2', 'batch_3', 'batch_4')")
 BRONZE_LIVE_APPEND_SQL = _bronze("raw_orders", "orders_dataset.csv")
 BRONZE_BATCH_INGEST_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE landing_batch = 'live') AS rows_loaded, "
@@ -490,6 +491,61 @@ SELLER_CUSTOMER_DISTANCE_SQL = (
     f"LEFT JOIN ({_CENTRES}) c ON cu.customer_zip_code_prefix = c.p"
 )
 
+APPROX_TOP_PRODUCTS_SQL = (
+    f"SELECT product_id, count(*) AS approx_lines FROM ({FACT_ORDER_ITEMS_SQL}) GROUP BY 1 "
+    "ORDER BY approx_lines DESC, product_id LIMIT 20"
+)
+QUARANTINE_BAD_ROWS_SQL = (
+    "SELECT * FROM (SELECT *, CASE WHEN order_id IS NULL THEN 'null_key' "
+    f"WHEN price IS NOT NULL AND NOT regexp_matches(price, '{DECIMAL_RE}') THEN 'bad_price' "
+    f"WHEN freight_value IS NOT NULL AND NOT regexp_matches(freight_value, '{DECIMAL_RE}') "
+    "THEN 'bad_freight' END AS reason FROM raw_order_items) WHERE reason IS NOT NULL"
+)
+SCHEMA_EVOLVING_APPEND_SQL = (
+    "SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
+    "order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date, "
+    "landing_batch, landed_at, CASE WHEN landing_batch IN ('batch_4', 'live') THEN "
+    "CASE WHEN regexp_matches(order_id, '^[0-7]') THEN 'web' ELSE 'app' END END AS sales_channel, "
+    "CAST(NULL AS TIMESTAMP) AS ingestion_timestamp, 'orders_dataset.csv' AS source_file, "
+    f"{_batch_id()} AS batch_id FROM raw_orders"
+)
+APPEND_SCHEMA_CHECK_SQL = (
+    "SELECT * FROM (VALUES ('shipping_limit_date', 'string', NULL, 'rejected'), "
+    "('price', 'string', 'double', 'rejected')) t(column_name, stored_type, incoming_type, action)"
+)
+STREAMING_ORDER_STATUS_COUNTS_SQL = (
+    "SELECT order_status, count(*) AS orders FROM ("
+    + _latest("SELECT * FROM raw_orders", "order_id",
+              ["customer_id", "order_status", *_ORDER_TIMES, "landing_batch"])
+    + ") GROUP BY 1"
+)
+STREAMING_REVIEW_FIRST_SEEN_SQL = (
+    "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
+    "landed_at ASC, order_id ASC NULLS LAST, review_score ASC NULLS LAST, "
+    "review_comment_title ASC NULLS LAST, review_comment_message ASC NULLS LAST, "
+    "review_creation_date ASC NULLS LAST, review_answer_timestamp ASC NULLS LAST, "
+    "landing_batch ASC NULLS LAST) AS __rn FROM raw_order_reviews) WHERE __rn = 1"
+)
+LIVE_LANDING_MONITOR_SQL = (
+    "WITH first AS (SELECT order_id, min(landed_at) AS fl FROM raw_orders GROUP BY 1) "
+    "SELECT r.landed_at, count(*) AS rows, count(DISTINCT r.order_id) AS distinct_orders, "
+    "count(DISTINCT r.order_id) FILTER (WHERE f.fl = r.landed_at) AS new_orders, "
+    "count(DISTINCT r.order_id) - count(DISTINCT r.order_id) FILTER (WHERE f.fl = r.landed_at) "
+    "AS updated_orders FROM raw_orders r JOIN first f ON r.order_id = f.order_id "
+    "WHERE r.landing_batch = 'live' GROUP BY 1"
+)
+STREAMING_DAILY_NEW_ORDERS_SQL = (
+    f"WITH e AS (SELECT order_id, landed_at, {_ts('order_purchase_timestamp')} AS t "
+    "FROM raw_orders), ev AS (SELECT * FROM e WHERE t IS NOT NULL), "
+    "l AS (SELECT landed_at, max(t) AS mt FROM ev GROUP BY 1), "
+    "w AS (SELECT landed_at, max(mt) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND 1 PRECEDING) - INTERVAL 2 DAY AS wm FROM l), "
+    "kept AS (SELECT ev.* FROM ev JOIN w ON ev.landed_at = w.landed_at "
+    "WHERE w.wm IS NULL OR ev.t >= w.wm), "
+    "firsts AS (SELECT order_id, arg_min(t, landed_at) AS t FROM kept GROUP BY 1) "
+    "SELECT CAST(t AS DATE) AS purchase_date, count(*) AS new_orders FROM firsts GROUP BY 1"
+)
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -528,6 +584,16 @@ BY_QUERY = {
     "review_response_time": REVIEW_RESPONSE_TIME_SQL,
     "seller_state_flows": SELLER_STATE_FLOWS_SQL,
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE_SQL,
+    "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
+    "schema_evolving_append": SCHEMA_EVOLVING_APPEND_SQL,
+    "append_schema_check": APPEND_SCHEMA_CHECK_SQL,
+    "streaming_order_status_counts": STREAMING_ORDER_STATUS_COUNTS_SQL,
+    "streaming_review_first_seen": STREAMING_REVIEW_FIRST_SEEN_SQL,
+    "live_landing_monitor": LIVE_LANDING_MONITOR_SQL,
+    "streaming_daily_new_orders": STREAMING_DAILY_NEW_ORDERS_SQL,
+    "streaming_silver_upsert": UPSERT_ORDERS_SQL,
+    "incremental_file_ingest": BRONZE_ORDER_ITEMS_SQL,
     "live_change_set": LIVE_CHANGE_SET_SQL,
     "silver_as_of_landing": SILVER_AS_OF_LANDING_SQL,
     "upsert_orders": UPSERT_ORDERS_SQL,
