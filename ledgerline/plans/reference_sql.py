@@ -546,6 +546,26 @@ STREAMING_DAILY_NEW_ORDERS_SQL = (
     "SELECT CAST(t AS DATE) AS purchase_date, count(*) AS new_orders FROM firsts GROUP BY 1"
 )
 
+_MERGE_KEYS = {"orders": ["order_id"], "order_items": ["order_id", "order_item_id"],
+               "order_payments": ["order_id", "payment_sequential"], "order_reviews": ["review_id"]}
+_CONTENT = {
+    "orders": ["order_id", "customer_id", "order_status", *_ORDER_TIMES],
+    "order_items": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
+                    "price", "freight_value"],
+    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_installments",
+                       "payment_value"],
+    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title",
+                      "review_comment_message", "review_creation_date", "review_answer_timestamp"],
+}
+MULTI_VERSION_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS keys, count(*) FILTER (WHERE landings >= 2) "
+    f"AS keys_multi_landing, count(*) FILTER (WHERE versions >= 2) AS keys_conflicting, "
+    f"max(n) AS max_rows_per_key FROM (SELECT {', '.join(k)}, count(*) AS n, "
+    f"count(DISTINCT landed_at) AS landings, "
+    f"count(DISTINCT row({', '.join(_CONTENT[t])})) AS versions "
+    f"FROM raw_{t} GROUP BY {', '.join(k)})"
+    for t, k in _MERGE_KEYS.items())
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -585,6 +605,8 @@ BY_QUERY = {
     "seller_state_flows": SELLER_STATE_FLOWS_SQL,
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "spec_driven_transform": SILVER_ORDER_REVIEWS_SQL,
+    "multi_version_keys": MULTI_VERSION_KEYS_SQL,
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
     "schema_evolving_append": SCHEMA_EVOLVING_APPEND_SQL,
     "append_schema_check": APPEND_SCHEMA_CHECK_SQL,
