@@ -566,6 +566,25 @@ MULTI_VERSION_KEYS_SQL = " UNION ALL ".join(
     f"FROM raw_{t} GROUP BY {', '.join(k)})"
     for t, k in _MERGE_KEYS.items())
 
+_SILVER_FACT_COLUMNS = {
+    "orders": ["order_id", "customer_id", "order_status", *_ORDER_TIMES],
+    "order_items": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
+                    "price", "freight_value"],
+    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_installments",
+                       "payment_value"],
+    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title",
+                      "review_comment_message", "review_creation_date", "review_answer_timestamp"],
+}
+_AUDITED = ["landing_batch", "landed_at", "ingestion_timestamp", "source_file", "batch_id"]
+# The load time is always set by the load, so its column has no NULLs.
+_NULL_TEST = {"ingestion_timestamp": "FALSE"}
+NULL_RATE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_NULL_TEST.get(c, c + ' IS NULL')}) AS null_rows, "
+    f"CAST(count(*) FILTER (WHERE {_NULL_TEST.get(c, c + ' IS NULL')}) AS DOUBLE) / count(*) "
+    f"AS null_share FROM ({_SILVER_BY_NAME[t]})"
+    for t, cols in _SILVER_FACT_COLUMNS.items() for c in [*cols, *_AUDITED])
+
 SELLER_STATE_FLOWS_SQL = (
     "SELECT s.seller_state, c.customer_state, count(DISTINCT f.order_id) AS orders, "
     f"count(*) AS lines, {_round_sum('f.price', 2)} AS revenue FROM ({FACT_ORDER_ITEMS_SQL}) f "
@@ -607,6 +626,7 @@ BY_QUERY = {
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
     "spec_driven_transform": SILVER_ORDER_REVIEWS_SQL,
     "multi_version_keys": MULTI_VERSION_KEYS_SQL,
+    "null_rate_profile": NULL_RATE_PROFILE_SQL,
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
     "schema_evolving_append": SCHEMA_EVOLVING_APPEND_SQL,
     "append_schema_check": APPEND_SCHEMA_CHECK_SQL,
