@@ -187,7 +187,7 @@ def _deduplicate(docs: DataFrame, length: int, schema: str, finish: Callable[[pa
     spark = ready(docs.sparkSession)
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Every level reads the same dealt documents, which Spark shuffles once.
-    dealt = docs.withColumn("_batch", F.pmod(F.xxhash64("doc_id"), F.lit(4 * width)).cast("int")).repartition(width, "_batch")
+    dealt = docs.withColumn("_batch", F.pmod(F.xxhash64("doc_id"), F.lit(2 * width)).cast("int")).repartition(width, "_batch")
     answers, below = None, None
     for level in levels(length):
         first, further = _senders(level, below, length, width)
