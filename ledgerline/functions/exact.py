@@ -10,11 +10,13 @@ the shuffle still applies.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Working precision for money: 28 integer digits, 10 fractional digits.
+# Working precision for money: 18 integer digits, 10 fractional digits.
 MONEY = T.DecimalType(28, 10)
 
 
@@ -33,27 +35,45 @@ def rounded(c: Column, digits: int) -> Column:
 
 
 def exact_sum(c: Column | str, digits: int) -> Column:
-    """Sum of the non-NULL values, rounded; NULL when all are NULL."""
-    return rounded(F.sum(as_exact(c)), digits)
+    """Sum of the non-NULL values, rounded; NULL when all are NULL.
+
+    A group with an amount too large for the working precision is summed as doubles.
+    """
+    value = _col(c).cast(T.DoubleType())
+    too_large = F.count_if((F.abs(value) < float("inf")) & as_exact(c).isNull())
+    return F.when(too_large > 0, F.sum(F.when(F.abs(value) < float("inf"), value))).otherwise(
+        rounded(F.sum(as_exact(c)), digits))
+
+
+def _mean(c: Column | str) -> Column:
+    """Mean to 8 places, so that thirds, cut off after 10, still add up to whole numbers."""
+    return F.round(F.avg(as_exact(c)), 8)
 
 
 def exact_mean(c: Column | str, digits: int) -> Column:
     """Mean of the non-NULL values, rounded; NULL when all are NULL."""
-    return rounded(F.avg(as_exact(c)), digits)
+    return rounded(_mean(c), digits)
 
 
 def exact_mean_int(c: Column | str) -> Column:
     """Mean rounded to a whole number, as int."""
-    return F.round(F.avg(as_exact(c)), 0).cast(T.IntegerType())
+    return F.round(_mean(c), 0).cast(T.IntegerType())
+
+
+def _quotient(numerator: Column, denominator: Column, digits: int, times: int = 1) -> Column:
+    """times x numerator / denominator, rounded once, half away from zero, by whole-number division."""
+    num, den = numerator.try_cast(MONEY), denominator.try_cast(MONEY)
+    doubled = F.abs(num) * F.lit(Decimal(2 * times * 10**digits)) + F.abs(den)
+    units = F.call_function("div", doubled, F.abs(den) * F.lit(Decimal(2)))
+    sign = F.when((num < 0) != (den < 0), -1).otherwise(1)
+    return F.when(den != 0, sign * units / F.lit(float(10**digits)))
 
 
 def exact_percent(numerator: Column, denominator: Column, digits: int) -> Column:
     """100 x numerator / denominator, exact, rounded; NULL when the denominator is 0."""
-    num = numerator.cast(T.DecimalType(38, 0))
-    den = denominator.cast(T.DecimalType(38, 0))
-    return rounded(F.when(den != 0, num * 100 / den), digits)
+    return _quotient(numerator, denominator, digits, 100)
 
 
 def exact_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
     """numerator / denominator of two exact decimals, rounded; NULL when the denominator is 0."""
-    return rounded(F.when(denominator != 0, numerator / denominator), digits)
+    return _quotient(numerator, denominator, digits)

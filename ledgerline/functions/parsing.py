@@ -15,17 +15,17 @@ from pyspark.sql import types as T
 
 # Optional sign, digits with an optional '.' point and optional exponent,
 # or the special values NaN / Infinity; outer spaces allowed.
-DECIMAL_PATTERN = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *$"
+DECIMAL_PATTERN = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *\z"
 
 # Optional sign and digits; outer spaces allowed. Range is checked by the cast.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # ISO date, or ISO date-time with a space or 'T' separator, optional fraction
 # and optional zone offset; outer spaces allowed. Impossible dates are caught
 # by the cast itself.
 TIMESTAMP_PATTERN = (
     r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)? *$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)? *\z"
 )
 
 
