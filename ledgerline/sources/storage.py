@@ -159,9 +159,16 @@ class TableStore:
             return
         db = self.database(layer)
         if self._registered.get((layer, name)) == path:
-            self.spark.catalog.refreshTable(f"`{db}`.`{name}`")
+            self._refresh(f"`{db}`.`{name}`", path)
             return
         self._registered[(layer, name)] = path
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING {self.fmt} LOCATION '{path}'")
+        self._refresh(f"`{db}`.`{name}`", path)
+
+    def _refresh(self, table: str, path: str) -> None:
+        """Let the catalog see new files and, where a table has them, new partitions."""
+        if self._fs(path).globStatus(self._path(f"{path}/*=*")):
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
