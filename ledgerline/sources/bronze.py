@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,9 @@ def batch_id_of():
     return F.when(lb == F.lit(LIVE), F.lit(LIVE_BATCH_ID)).otherwise(lb)
 
 
+AUDIT_COLUMNS = ("ingestion_timestamp", "source_file", "batch_id")
+
+
 def with_audit(df: DataFrame, spec: TableSpec, load_time: dt.datetime) -> DataFrame:
     """Append ``ingestion_timestamp``, ``source_file`` and ``batch_id``.
 
@@ -189,17 +192,23 @@ class BronzeLoader:
         return self.append_new_landings(spec, df)
 
     def append_new_landings(self, spec: TableSpec, df: DataFrame) -> int:
-        """Append the rows of landings (by ``landed_at``) not already in bronze.
+        """Append the rows that bronze does not hold yet.
 
-        The set of loaded landings is read from the ``landed_at`` column alone
-        and holds one value per landing, so it stays small (a few per day)
-        however much data each landing carries, and is broadcast.
+        Rows are compared with the stored ones of the same landings, copy by copy:
+        a landing may arrive in several files, a replay adds nothing, and one that
+        broke off halfway is completed. A row that two files of one landing both
+        hold is taken for a replay.
         """
         df = self.check_schema(spec, df)
         if self.store.exists(BRONZE, spec.name):
-            loaded = (self.store.read(BRONZE, spec.name)
-                      .select("landed_at").distinct())
-            df = df.join(F.broadcast(loaded), on="landed_at", how="left_anti").select(*df.columns)
+            stored = self.store.read(BRONZE, spec.name)
+            own = [c for c in stored.columns if c in df.columns and c not in AUDIT_COLUMNS]
+            copy = F.row_number().over(Window.partitionBy(*own).orderBy(F.lit(0)))
+            same = stored.join(df.select("landed_at").distinct(), "landed_at", "left_semi").select(
+                *own, copy.alias("__copy"))
+            arrived = df.withColumn("__copy", copy).alias("arrived")
+            match = [F.col(f"arrived.{c}").eqNullSafe(F.col(f"same.{c}")) for c in [*own, "__copy"]]
+            df = arrived.join(same.alias("same"), match, "left_anti").select(*df.columns)
         return self.store.append(df, BRONZE, spec.name, FACT_PARTITIONING)
 
     # -- selector ----------------------------------------------------------------
