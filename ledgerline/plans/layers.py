@@ -143,8 +143,8 @@ class Lakehouse:
     def silver_rebuild(self) -> list[TableReport]:
         """Every silver table, dimensions first, in declaration order.
 
-        A bronze table that does not exist is skipped and reported; any other
-        error stops the run.
+        A bronze table that does not exist or cannot be read is skipped and
+        reported; any other error stops the run.
         """
         ordered = [s for s in self.specs if not s.is_fact] + [s for s in self.specs if s.is_fact]
         out = []
@@ -152,9 +152,22 @@ class Lakehouse:
             if not self.store.exists(BRONZE, spec.name):
                 out.append(TableReport(spec.name, 0, "skipped", "no bronze table"))
                 continue
-            out.append(TableReport(spec.name, self.build_silver(spec), "ok"))
+            try:
+                out.append(TableReport(spec.name, self.build_silver(spec), "ok"))
+            except Exception as exc:
+                if self._readable(spec.name):
+                    raise
+                out.append(TableReport(spec.name, 0, "skipped", f"{type(exc).__name__}: {exc}"))
         return out
 
+    def _readable(self, name: str) -> bool:
+        """Whether all of a bronze table's rows can be read; asked only after a failure."""
+        try:
+            self.bronze(name).write.format("noop").mode("overwrite").save()
+            return True
+        except Exception:
+            return False
+
     # -- gold --------------------------------------------------------------------
     def gold(self, name: str) -> DataFrame:
         return self.store.read(GOLD, name)
@@ -173,18 +186,27 @@ class Lakehouse:
 
     # -- change data capture ------------------------------------------------------
     def merge_live(self, spec: TableSpec, merge_time: dt.datetime | None = None) -> MergeReport:
-        """Upsert the table's live changes into its silver table."""
+        """Upsert the table's live changes into its silver table.
+
+        Without merge keys, a readable bronze table or live rows it is skipped, with counts of 0.
+        """
         skipped = MergeReport(spec.name, 0, 0, 0, 0, "skipped")
         if not spec.merge_keys:
             return skipped
+        try:
+            return self._merge_live(spec, merge_time, skipped)
+        except Exception:
+            if self._readable(spec.name):
+                raise
+            return skipped
+
+    def _merge_live(self, spec: TableSpec, merge_time: dt.datetime | None, skipped: MergeReport) -> MergeReport:
         try:
             bronze = self.bronze(spec.name)
         except TableNotFound:
             return skipped
         live = live_rows(bronze)
         if live.isEmpty():
-            if self.store.exists(SILVER, spec.name):
-                skipped.total_rows = self.silver(spec.name).count()
             return skipped
         changes = stamp(change_set(live, spec), merge_time or self.clock()).checkpoint()
         if not self.store.exists(SILVER, spec.name):
