@@ -124,9 +124,13 @@ def as_of(bronze: DataFrame, spec: TableSpec, cutoff, resolve: LookupResolver |
 
 
 def drop_outlying_points(points: DataFrame, key: str, lat: str, lng: str,
-                         max_km: float = 300.0, accuracy: int = 1000) -> DataFrame:
+                         max_km: float = 300.0, accuracy: int = 1000,
+                         bounds: tuple[float, float, float, float] = (-90.0, -180.0, 90.0, 180.0)) -> DataFrame:
     """Drop points far from their group's median point (e.g. latitude and longitude swapped).
 
+    Points outside ``bounds`` (south, west, north, east) go first, so that they
+    neither stay in a small group nor shift its median.
+
     The median of each coordinate per group comes from ``percentile_approx``,
     a bounded sketch merged across partitions, so a group with millions of
     points costs no more memory than a small one. Points farther than
@@ -136,6 +140,8 @@ def drop_outlying_points(points: DataFrame, key: str, lat: str, lng: str,
     """
     from ledgerline.functions.geo import haversine_km
 
+    south, west, north, east = bounds
+    points = points.where(F.col(lat).between(south, north) & F.col(lng).between(west, east))
     medians = points.groupBy(key).agg(
         F.percentile_approx(lat, 0.5, accuracy).alias("__mlat"),
         F.percentile_approx(lng, 0.5, accuracy).alias("__mlng"))

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from ledgerline.spec import Collapse, Lookup, Rule, TableSpec
 
+# South, west, north and east of the marketplace's country, Brazil, in degrees.
+MARKET_BOUNDS = (-33.8, -74.0, 5.3, -34.7)
+
 # Declared raw schemas, so landing files are read without type inference and
 # ids and zip prefixes stay text (a leading zero is never lost).
 RAW_SCHEMAS = {

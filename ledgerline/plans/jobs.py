@@ -460,7 +460,7 @@ def geolocation_outlier_filter(spark: SparkSession, raw_dir: str, max_km: float
     spec = v.specs["geolocation"]
     points = apply_rules(v.bronze("geolocation"), spec.rules)
     kept = drop_outlying_points(points, "geolocation_zip_code_prefix", "geolocation_lat",
-                                "geolocation_lng", max_km)
+                                "geolocation_lng", max_km, bounds=commerce.MARKET_BOUNDS)
     return collapse(kept, spec.aggregate)
 
 
