@@ -1,9 +1,9 @@
 """Order-level classifiers trained with Spark ML on a time-based split.
 
 Both models turn the gold fact table into one feature row per order with
-built-in aggregates, train a random-forest classifier on orders
-purchased before a cutoff and score later orders. Training and scoring are
-distributed Spark ML stages; nothing is collected.
+built-in aggregates, train a logistic regression on orders purchased before a
+cutoff and score later orders. The fitted coefficients become a plain column
+expression, so scoring needs no model object on the executors.
 
 - ``late_delivery``: uses only what is known at purchase (lines, sellers'
   late rate in the training period, prices, freight, promised lead time,
@@ -16,11 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,24 +28,21 @@ TRAIN_BEFORE = dt.datetime(2018, 4, 1)
 SCORE_UNTIL = dt.datetime(2018, 8, 1)
 
 
-def _classifier(features: list[str], label: str, seed: int = 7) -> Pipeline:
-    """A random forest of shallow trees: robust on small training sets, trained in parallel."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=100,
-                                    maxDepth=5, seed=seed)
-    return Pipeline(stages=[assembler, forest])
+def _probability(train: DataFrame, features: list[str], label: str) -> Column:
+    """Fit on the training rows; the chance of label 1 as an expression over the features."""
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(train)
+    model = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.01).fit(rows.select("features", label))
+    total = F.lit(float(model.intercept))
+    for name, weight in zip(features, model.coefficients):
+        total += F.col(name) * float(weight)
+    return 1 / (1 + F.exp(-total))
 
 
 def _filled(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Missing feature values as -1 (tree models split them off; NaN is not accepted)."""
+    """Missing feature values as -1."""
     return rows.fillna(-1.0, subset=features)
 
 
-def _score(model, rows: DataFrame, out: str) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select("order_id", vector_to_array("probability")[1].cast(T.DoubleType()).alias(out))
-
-
 def _purchase_features(fact: DataFrame) -> DataFrame:
     lead = F.datediff(F.to_date("order_estimated_delivery_date"), F.to_date("purchase_timestamp"))
     return fact.groupBy("order_id").agg(
@@ -87,8 +82,7 @@ def late_delivery(fact: DataFrame, train_before: dt.datetime = TRAIN_BEFORE,
     rows = _filled(rows, features)
     train = rows.where(purchased < F.lit(train_before))
     score = rows.where((purchased >= F.lit(train_before)) & (purchased < F.lit(score_until)))
-    model = _classifier(features, "label").fit(train)
-    return _score(model, score, "late_probability")
+    return score.select("order_id", _probability(train, features, "label").alias("late_probability"))
 
 
 def negative_review(fact: DataFrame, review_rollup: DataFrame,
@@ -115,6 +109,5 @@ def negative_review(fact: DataFrame, review_rollup: DataFrame,
                 "days_late", "undelivered", "status_delivered", "cancelled"]
     rows = _filled(rows, features)
     purchased = F.col("purchase_timestamp")
-    model = _classifier(features, "label").fit(rows.where(purchased < F.lit(train_before)))
-    return _score(model, rows.where(purchased >= F.lit(train_before)).drop("label"),
-                  "negative_probability")
+    chance = _probability(rows.where(purchased < F.lit(train_before)), features, "label")
+    return rows.where(purchased >= F.lit(train_before)).select("order_id", chance.alias("negative_probability"))
