@@ -28,6 +28,8 @@ BANDS, BAND_PLACES = 40, 5
 PLACES = BANDS * BAND_PLACES
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Shingles are counted in 2**COUNT_BITS slots of a fixed table to tell common ones from rare ones.
+COUNT_BITS = 20
 
 _SEEDS = np.random.default_rng(5).integers(0, 2**63, 2 * PLACES, dtype=np.uint64)
 _WEIGHTS = np.random.default_rng(6).integers(0, 2**63, (BANDS, BAND_PLACES), dtype=np.uint64) | np.uint64(1)
@@ -120,9 +122,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near copies: doc_id, n_shingles, component_id, kept.
 
     Documents with equal shingle sets count as one from the start. Within a band's
-    bucket all are first compared with its smallest document; only those that
-    this leaves in different groups are then compared with each other, so a large
-    group of copies costs one comparison each, and no link between groups is lost.
+    bucket all are first compared with its smallest document, so a large group of
+    copies costs one comparison each. Where this leaves a bucket in different groups,
+    its documents are compared with those of other groups that share a shingle rare
+    enough to allow a link. Many documents around one common passage so cost no
+    comparisons with each other, and no link between groups is lost.
 
     ``component_id`` is the smallest doc_id reachable over links. A document
     without words is linked with nothing. Rows that repeat a doc_id belong to one
@@ -139,9 +143,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(confirmed(shared.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
                              .distinct(), texts), "links")
     groups = connected_components(links)
-    apart = _between_groups(shared, groups)
+    apart = _apart(shared, groups)
     if not apart.isEmpty():
-        groups = connected_components(links.union(confirmed(apart, texts)))
+        pairs = _possible_links(apart.join(texts, "doc_id"))
+        groups = connected_components(links.union(confirmed(pairs, texts)))
 
     reached = (classes.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left")
                .select("set_key", F.coalesce("component", "node").alias("component")))
@@ -162,13 +167,62 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, are in different groups and have not been compared."""
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of buckets that hold more than one group, each with its group: doc_id, component."""
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "hub", F.coalesce("component", "doc_id").alias("component"))
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
-    members = stored(placed.join(mixed, "bucket").where("doc_id != hub"), "mixed-buckets")
-    other = members.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    pairs = members.join(other, "bucket").where("component < component_b").select(F.col("doc_id").alias("a"), "b")
-    return stored(pairs.distinct(), "pairs")
+    return stored(placed.join(mixed, "bucket").select("doc_id", "component").distinct(), "apart")
+
+
+def _shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall in each slot of a table of fixed size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for part in steps(batches):
+            slots = (shingles(part.column("text"))[1] >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+            counts += np.bincount(slots, minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    table = docs.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[table.column("slot").to_numpy()] = table.column("n").to_numpy()
+    return counts
+
+
+def _possible_links(docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents of different groups whose sets may be alike enough.
+
+    ``docs`` has doc_id, component and text. All shingles have one order, rare ones
+    first. Two sets that are alike enough have their first common shingle near the
+    start of both: what follows it must hold the rest of the intersection. For the
+    smaller set that start is shorter, as its partner is at least as large.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in steps(batches):
+            text, hashes = shingles(part.column("text"))
+            common = counts.value[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            order = np.lexsort((hashes, common, text))
+            text, hashes = text[order], hashes[order]
+            size = np.bincount(text, minlength=part.num_rows)
+            after = np.cumsum(size)[text] - np.arange(len(text))  # shingles from this one on
+            size = size[text]
+            early = np.flatnonzero(100 * after >= PERCENT * size)
+            doc = pa.array(text[early])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(doc), part.column("component").take(doc), pa.array(hashes[early].view(np.int64)),
+                 pa.array(size[early]), pa.array(after[early])], schema=arrow)
+
+    schema = "doc_id long, component long, shingle long, size long, after long"
+    arrow = arrow_schema(schema)
+    starts = stored(docs.select("doc_id", "component", "text").mapInArrow(run, schema), "rare-shingles")
+    small = starts.where(f"{100 + PERCENT} * after >= {2 * PERCENT} * size").alias("s")
+    pairs = small.join(starts.alias("l"), F.expr(f"""
+        s.shingle = l.shingle and s.component != l.component
+        and (s.size < l.size or s.size = l.size and s.doc_id < l.doc_id)
+        and {100 + PERCENT} * least(s.after, l.after) >= {PERCENT} * (s.size + l.size)"""))
+    return stored(pairs.select(F.col("s.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct(), "pairs")
