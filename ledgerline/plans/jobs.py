@@ -502,15 +502,10 @@ def negative_review_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- incremental refresh ---------------------------------------------------------------------
-# Live drops applied together in one refresh step when catching up a backlog.
-LIVE_DROPS_PER_STEP = 64
-
-
-def incremental_mart_refresh(spark: SparkSession, raw_dir: str,
-                             live_per_step: int = LIVE_DROPS_PER_STEP) -> DataFrame:
-    """Apply the landings in order to silver and gold incrementally; return seller performance."""
+def incremental_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apply the landings one by one to silver and gold; return seller performance."""
     lh = lakehouse(spark, raw_dir, "incremental")
-    incremental.refresh_by_landing(lh, live_per_step)
+    incremental.refresh_by_landing(lh)
     return lh.gold("seller_performance")
 
 

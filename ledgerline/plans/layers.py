@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ledgerline.operators.refine import refine
 from ledgerline.operators.upsert import (MERGE_TIMESTAMP, change_set, live_rows, matched_keys, merge,
                                          replace_keys, stamp)
 from ledgerline.plans import commerce
+from ledgerline.session import concurrently
 from ledgerline.sources.bronze import BRONZE, BronzeLoader, LoadResult, utc_now
 from ledgerline.sources.storage import TableNotFound, TableStore
 from ledgerline.spec import TableSpec
@@ -141,24 +143,25 @@ class Lakehouse:
         return self.write_silver(self.refined(spec), spec)
 
     def silver_rebuild(self) -> list[TableReport]:
-        """Every silver table, dimensions first, in declaration order.
+        """Every silver table; those with a lookup join follow the ones they may read.
 
         A bronze table that does not exist or cannot be read is skipped and
-        reported; any other error stops the run.
+        reported; any other error fails the run. Reports list dimensions first.
         """
-        ordered = [s for s in self.specs if not s.is_fact] + [s for s in self.specs if s.is_fact]
-        out = []
-        for spec in ordered:
-            if not self.store.exists(BRONZE, spec.name):
-                out.append(TableReport(spec.name, 0, "skipped", "no bronze table"))
-                continue
-            try:
-                out.append(TableReport(spec.name, self.build_silver(spec), "ok"))
-            except Exception as exc:
-                if self._readable(spec.name):
-                    raise
-                out.append(TableReport(spec.name, 0, "skipped", f"{type(exc).__name__}: {exc}"))
-        return out
+        alone = concurrently(*[partial(self._build_or_skip, s) for s in self.specs if s.join is None])
+        joined = [self._build_or_skip(s) for s in self.specs if s.join is not None]
+        reports = {r.table_name: r for r in alone + joined}
+        return [reports[s.name] for s in sorted(self.specs, key=lambda s: s.is_fact)]
+
+    def _build_or_skip(self, spec: TableSpec) -> TableReport:
+        if not self.store.exists(BRONZE, spec.name):
+            return TableReport(spec.name, 0, "skipped", "no bronze table")
+        try:
+            return TableReport(spec.name, self.build_silver(spec), "ok")
+        except Exception as exc:
+            if self._readable(spec.name):
+                raise
+            return TableReport(spec.name, 0, "skipped", f"{type(exc).__name__}: {exc}")
 
     def _readable(self, name: str) -> bool:
         """Whether all of a bronze table's rows can be read; asked only after a failure."""
@@ -178,11 +181,12 @@ class Lakehouse:
         return self.store.replace(fact, GOLD, FACT)
 
     def gold_rebuild(self) -> list[TableReport]:
-        """Write the fact table, then each mart from the stored fact."""
-        out = [TableReport(FACT, self.build_fact(), "ok")]
-        for name, build in gold_ops.MARTS.items():
-            out.append(TableReport(name, self.store.replace(build(self.gold(FACT)), GOLD, name), "ok"))
-        return out
+        """Write the fact table, then the marts from the stored fact."""
+        lines = self.build_fact()
+        fact = self.gold(FACT)
+        rows = concurrently(*[partial(self.store.replace, build(fact), GOLD, name)
+                              for name, build in gold_ops.MARTS.items()])
+        return [TableReport(name, n, "ok") for name, n in zip((FACT, *gold_ops.MARTS), (lines, *rows))]
 
     # -- change data capture ------------------------------------------------------
     def merge_live(self, spec: TableSpec, merge_time: dt.datetime | None = None) -> MergeReport:
@@ -221,7 +225,7 @@ class Lakehouse:
     def cdc_merge_all(self) -> list[MergeReport]:
         """Upsert live changes into every fact's silver table (gold is not refreshed)."""
         when = self.clock()
-        return [self.merge_live(s, when) for s in self.specs if s.is_fact]
+        return concurrently(*[partial(self.merge_live, s, when) for s in self.specs if s.is_fact])
 
     # -- end to end ---------------------------------------------------------------
     def refresh(self, selector: str) -> list[TableReport]:

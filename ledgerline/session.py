@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,17 @@ def new_run_root(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/{RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def concurrently(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs side by side; their results in order.
+
+    One small table after the other would leave most executors idle. All jobs
+    end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = [pool.submit(job) for job in jobs]
+    return [r.result() for r in running]
+
+
 def build_session(app: str = "ledgerline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the job settings applied; for scripts and tests."""

@@ -20,12 +20,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans import commerce
+from ledgerline.session import concurrently
 from ledgerline.sources.landing import LIVE, NUMBERED
 from ledgerline.sources.storage import TableStore
 from ledgerline.spec import TableSpec
@@ -200,8 +202,8 @@ class BronzeLoader:
         hold is taken for a replay.
         """
         df = self.check_schema(spec, df)
-        if self.store.exists(BRONZE, spec.name):
-            stored = self.store.read(BRONZE, spec.name)
+        stored = self._held_of_span(spec, df)
+        if stored is not None:
             own = [c for c in stored.columns if c in df.columns and c not in AUDIT_COLUMNS]
             copy = F.row_number().over(Window.partitionBy(*own).orderBy(F.lit(0)))
             same = stored.join(df.select("landed_at").distinct(), "landed_at", "left_semi").select(
@@ -211,24 +213,31 @@ class BronzeLoader:
             df = arrived.join(same.alias("same"), match, "left_anti").select(*df.columns)
         return self.store.append(df, BRONZE, spec.name, FACT_PARTITIONING)
 
+    def _held_of_span(self, spec: TableSpec, df: DataFrame) -> DataFrame | None:
+        """Stored rows from the span of landing times that ``df`` covers; None without any."""
+        if not self.store.exists(BRONZE, spec.name):
+            return None
+        first, last = df.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if first is None:
+            return None
+        stored = self.store.read(BRONZE, spec.name)
+        stored = stored.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
+        return None if stored.isEmpty() else stored
+
     # -- selector ----------------------------------------------------------------
     def run(self, selector: str) -> list[LoadResult]:
         """Load one named landing; returns one result per table touched."""
         if not isinstance(selector, str) or selector not in SELECTORS:
             raise ValueError(f"landing selector must be one of {SELECTORS}, got {selector!r}")
         load_time = self.clock()
-        results: list[LoadResult] = []
+        loads = []
         if selector == "1":
-            for spec in self.dimensions:
-                results.append(self._isolated(spec, lambda s=spec: self.load_dimension(s, load_time)))
-        for spec in self.facts:
-            if selector == LIVE:
-                results.append(self._isolated(spec, lambda s=spec: self.load_live(s, load_time)))
-            else:
-                n = int(selector)
-                results.append(self._isolated(
-                    spec, lambda s=spec: self.load_fact_batch(s, n, load_time)))
-        return results
+            loads += [(s, partial(self.load_dimension, s, load_time)) for s in self.dimensions]
+        if selector == LIVE:
+            loads += [(s, partial(self.load_live, s, load_time)) for s in self.facts]
+        else:
+            loads += [(s, partial(self.load_fact_batch, s, int(selector), load_time)) for s in self.facts]
+        return concurrently(*[partial(self._isolated, s, load) for s, load in loads])
 
 
 def results_frame(spark, results: Sequence[LoadResult]) -> DataFrame:

@@ -12,7 +12,8 @@ from its newest complete version (one with Spark's ``_SUCCESS`` marker), so:
 Appends and partition overwrites go into the current version. Every write is
 also registered in the session catalog as ``<layer>.<name>`` and reports the
 rows written through an ``Observation``, so no second job recounts them.
-Old versions are kept, which gives simple time travel by version number.
+Old versions are kept, which gives simple time travel by version number, until
+``drop_superseded`` removes those of the same run.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ class TableStore:
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._registered: dict[tuple[str, str], str] = {}
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -120,9 +122,21 @@ class TableStore:
                    if st.getPath().getName()[1:].isdigit()]
         path = f"{d}/{VERSION_PREFIX}{max(numbers, default=0) + 1:08d}"
         rows = self._write(df, path, "errorifexists", partition_by)
+        self._written.setdefault((layer, name), []).append(path)
         self.register(layer, name)
         return rows
 
+    def drop_superseded(self) -> None:
+        """Remove the versions that this object wrote itself and has replaced since.
+
+        For jobs that replace tables many times. No DataFrame over those versions
+        may still be waiting to run.
+        """
+        for paths in self._written.values():
+            while len(paths) > 1:
+                old = paths.pop(0)
+                self._fs(old).delete(self._path(old), True)
+
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> int:
         """Add ``df``'s rows to the current version (creating the table if needed)."""
         path = self.location(layer, name)
