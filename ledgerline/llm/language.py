@@ -4,7 +4,8 @@ A text is cut into phrases, each the longest run that also occurs in a language'
 reference text. The more alike the two are, the fewer phrases it takes. For each
 language a suffix automaton of its reference finds the longest runs; the language
 that needs the fewest phrases, weighted by the bits it takes to name a place in
-its reference, wins.
+its reference, wins. A character that a reference lacks costs as much as a phrase
+of the longest reference, so a language with hardly any text is not a cheap guess.
 """
 
 from __future__ import annotations
@@ -28,14 +29,16 @@ def references(docs: DataFrame, rows_per_language: int = 150, chars_per_row: int
     """Reference text of each language, from a bounded sample of labelled training rows.
 
     At most ``rows_per_language`` rows of each language are taken, by a hash of
-    their ids, and at most ``chars_per_row`` characters of each.
+    their ids, and at most ``chars_per_row`` characters of each, from its first
+    letter on. Texts without a letter say nothing about a language and are left out.
     """
-    rows = docs.where(trainable() & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rows = docs.where(trainable() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = rows.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(f"place <= {rows_per_language}")
     sample = rows.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
     found: dict[str, dict[int, str]] = {}
-    for lang, doc, text in sample.select("lang", "doc_id", F.substring("text", 1, chars_per_row)).collect():
+    start = F.regexp_replace("text", r"^\P{L}++", "")
+    for lang, doc, text in sample.select("lang", "doc_id", F.substring(start, 1, chars_per_row)).collect():
         found.setdefault(lang, {}).setdefault(doc, text)
     return tuple((lang, "\n".join(found[lang][d] for d in sorted(found[lang]))) for lang in sorted(found))
 
@@ -115,7 +118,8 @@ class Parser:
         columns, owner = np.ascontiguousarray(blocks.T), np.repeat(np.arange(len(texts)), sizes)
         cost = np.zeros((len(texts), len(self.langs)))
         for k, table in enumerate(self.tables):
-            cost[:, k] = self.bits[k] * (1 + np.bincount(owner, self._phrases(table, columns), len(texts)))
+            phrases, lacking = (np.bincount(owner, n, len(texts)) for n in self._phrases(table, columns))
+            cost[:, k] = self.bits[k] * (1 + phrases) + self.bits.max() * lacking
         out = []
         for run, own in zip(runs, cost):
             if not run.any():
@@ -125,14 +129,17 @@ class Parser:
             out.append((self.langs[best], float(own[rest[0]] / (own[best] + own[rest[0]])) if rest else 1.0))
         return out
 
-    def _phrases(self, table: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        state, count = np.zeros(columns.shape[1], np.int32), np.zeros(columns.shape[1], np.int32)
+    def _phrases(self, table: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases begun within each block, and characters there that the reference lacks."""
+        state, count, lacking = (np.zeros(columns.shape[1], np.int32) for _ in range(3))
         for classes in columns:
             state = table[state * self.width + classes]
             ended = np.flatnonzero(state < 0)
-            count[ended] += 1
-            state[ended] = np.maximum(table[classes[ended]], 0)
-        return count
+            first = table[classes[ended]]
+            count[ended] += first >= 0
+            lacking[ended] += first < 0
+            state[ended] = np.maximum(first, 0)
+        return count, lacking
 
 
 @lru_cache(maxsize=1)
