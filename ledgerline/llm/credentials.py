@@ -61,16 +61,16 @@ def candidates(docs: DataFrame, owner: str = "source") -> DataFrame:
     return stored(rows.mapInArrow(run, f"row long, doc_id long, owner string, spans array<{_SPAN}>"), "secret-candidates")
 
 
-def copied_values(found: DataFrame, owners: int = 3, texts: int = 100) -> DataFrame:
-    """Hashes of values that so many owners hold, or that stand in so many documents.
+def copied_values(found: DataFrame, owners: int = 3) -> DataFrame:
+    """Hashes of values that at least so many owners hold.
 
     Counted over the whole corpus; a value's rows are reduced to distinct pairs
     before they meet, so a value that is everywhere costs no more than its pairs.
+    How many documents hold it does not matter: one owner may repeat a key in use
+    in every footer.
     """
-    each = found.select("doc_id", "owner", F.explode("spans.value").alias("value"))
-    per_owner = each.groupBy("value", "owner").agg(F.count_distinct("doc_id").alias("texts"))
-    return (per_owner.groupBy("value").agg(F.count("owner").alias("owners"), F.sum("texts").alias("texts"))
-            .where((F.col("owners") >= owners) | (F.col("texts") >= texts)).select("value"))
+    pairs = found.select("owner", F.explode("spans.value").alias("value")).distinct()
+    return pairs.groupBy("value").agg(F.count("owner").alias("owners")).where(F.col("owners") >= owners).select("value")
 
 
 def _with_copied(found: DataFrame, copied: DataFrame) -> DataFrame:
