@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 DEPTH = 3
+#: Largest change of the log-odds in a round, before the learning rate; rare classes would overshoot.
+STEP = 10.0
 
 
 @dataclass
@@ -34,17 +36,18 @@ class Trees:
         return out
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.15, leaf_weight: float = 1.0) -> Trees:
-    """Second-order boosting of the logistic loss over quantile cuts of each feature."""
+def fit_trees(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 60, rate: float = 0.15,
+              leaf_weight: float = 1.0) -> Trees:
+    """Second-order boosting of the weighted logistic loss over quantile cuts of each feature."""
     cuts = [np.unique(np.quantile(f, np.linspace(0, 1, 34)[1:-1])) for f in x.T]
     binned = np.stack([np.searchsorted(c, f, "left") for c, f in zip(cuts, x.T)], 1)
-    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    share = np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3)
     base = float(np.log(share / (1 - share)))
     score, inner = np.full(len(y), base), 2**DEPTH - 1
     features, thresholds, values = [], [], []
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-score))
-        g, h = p - y, p * (1 - p)
+        g, h = weight * (p - y), weight * p * (1 - p)
         at = np.zeros(len(y), np.int64)
         feature, threshold = np.zeros(inner, np.int64), np.full(inner, np.inf)
         for node in range(inner):
@@ -60,7 +63,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.15
                     best, feature[node], threshold[node] = gain[cut], f, c[cut]
             at[rows] = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
         leaf = at - inner
-        value = -rate * np.bincount(leaf, g, inner + 1) / (np.bincount(leaf, h, inner + 1) + leaf_weight)
+        step = np.bincount(leaf, g, inner + 1) / (np.bincount(leaf, h, inner + 1) + leaf_weight)
+        value = -rate * np.clip(step, -STEP, STEP)
         score += value[leaf]
         features.append(feature)
         thresholds.append(threshold)
@@ -68,12 +72,12 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.15
     return Trees(np.array(features), np.array(thresholds), np.array(values), base)
 
 
-def fit_isotonic(score: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising step means of the labels over the scores, as points to interpolate between."""
+def fit_isotonic(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising weighted step means of the labels over the scores, as points to interpolate between."""
     order = np.argsort(score, kind="stable")
-    blocks: list[list[float]] = []  # sum of labels, rows, sum of scores
-    for s, label in zip(score[order], y[order]):
-        blocks.append([float(label), 1.0, float(s)])
+    blocks: list[list[float]] = []  # weighted sum of labels, weight, weighted sum of scores
+    for s, label, w in zip(score[order], y[order], weight[order]):
+        blocks.append([float(w * label), float(w), float(w * s)])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]

@@ -139,30 +139,49 @@ class ToxicityModel:
         return np.clip(np.interp(self.trees.raw(features(column, self.lexicon)), self.at, self.chance), 0, 1)
 
 
+def class_rows(total: np.ndarray, rows: int) -> np.ndarray:
+    """How many rows to take of each of two classes: by their shares, an eighth at least where there are as many."""
+    if total.sum() <= rows:
+        return total
+    rare = int(np.argmin(total))
+    few = min(int(total[rare]), max(rows // 8, round(rows * total[rare] / total.sum())))
+    return np.where(np.arange(2) == rare, few, rows - few)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8_000, chars_per_row: int = 20_000) -> ToxicityModel | None:
     """Fit on a bounded sample of labelled training documents; None without both classes.
 
     At most ``rows`` documents are taken, by a hash of their ids, and at most
-    ``chars_per_row`` characters of each. The lexicon that a row's features use
+    ``chars_per_row`` characters of each. Each class gets its share of them, but an
+    eighth at least if it has so many, so a rare class is learned too; weights restore
+    the true shares of the classes. The lexicon that a row's features use
     comes from the other half of the rows, and so does the model that calibration
     sees, so neither has seen the row's own label.
     """
-    ids = (labels.where(trainable() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    marked = labels.where(trainable() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    found = dict(marked.groupBy("toxic").count().collect())
+    total = np.array([found.get(k, 0) for k in (0, 1)])
+    taken = class_rows(total, rows)
+    clean, toxic = (marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(int(taken[k])) for k in (0, 1))
+    ids = clean.union(toxic)
     sample = (docs.where("text is not null").select("doc_id", F.substring("text", 1, chars_per_row).alias("text"))
               .join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id").combine_chunks())
     y = np.array(sample.column("toxic").to_pylist(), float)
     texts = sample.column("text").to_pylist()
     half = np.arange(len(y)) % 2
+    if any(not (half[y == label] == k).any() for label in (0, 1) for k in (0, 1)):
+        half = np.where(y == 1, np.cumsum(y == 1), np.cumsum(y == 0)) % 2  # so that neither half lacks a class
     if min([len(y), *(min(y[half == k].sum(), (1 - y[half == k]).sum()) for k in (0, 1))]) < 1:
         return None
     part = [pa.array([t for t, k in zip(texts, half) if k == own], pa.large_string()) for own in (0, 1)]
     lexicons = [learn_lexicon(part[k], y[half == k]) for k in (0, 1)]
     x = [np.concatenate([features(own, lexicons[1 - k]) for own, _ in _parts(part[k], y[half == k])]) for k in (0, 1)]
-    raw = np.concatenate([fit_trees(x[1 - k], y[half == 1 - k]).raw(x[k]) for k in (0, 1)])
-    labelled = np.concatenate([y[half == 0], y[half == 1]])
+    stands_for = total / taken
+    weight = (stands_for / stands_for.min())[y.astype(int)]
+    raw = np.concatenate([fit_trees(x[1 - k], y[half == 1 - k], weight[half == 1 - k]).raw(x[k]) for k in (0, 1)])
+    labelled, weight = (np.concatenate([v[half == 0], v[half == 1]]) for v in (y, weight))
     return ToxicityModel(learn_lexicon(pa.array(texts, pa.large_string()), y),
-                         fit_trees(np.concatenate(x), labelled), *fit_isotonic(raw, labelled))
+                         fit_trees(np.concatenate(x), labelled, weight), *fit_isotonic(raw, labelled, weight))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
