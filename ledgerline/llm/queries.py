@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.centroids import cluster_vectors
+from ledgerline.llm.class_packing import pack_in_classes
 from ledgerline.llm.credentials import secret_report
 from ledgerline.llm.embedding_dedup import near_duplicate_vectors
+from ledgerline.llm.filter_audit import audit_filters
 from ledgerline.llm.graph_search import build_index, nearest
 from ledgerline.llm.language import identify_language
 from ledgerline.llm.minhash import near_duplicates
@@ -76,3 +79,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones."""
     return identify_language(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector of 64 components, after five passes."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can be applied in."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in full sequences of 2048 tokens that cut few documents."""
+    return pack_in_classes(_table(spark, folder, "documents"))
