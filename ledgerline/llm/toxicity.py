@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.boosting import Trees, fit_isotonic, fit_trees
-from ledgerline.llm.common import held_out, ready, steps, text_bytes, trainable
+from ledgerline.llm.common import arrow_schema, held_out, ready, steps, stored, text_bytes, trainable
 from ledgerline.llm.words import LOWER, split_words
 
 #: Second-person pronouns of English, French, German and Spanish.
@@ -54,13 +54,6 @@ def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
-def _parts(column: pa.Array, y: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    at = 0
-    for part in steps([pa.record_batch([column], ["text"])]):
-        yield part.column(0), y[at:at + part.num_rows]
-        at += part.num_rows
-
-
 @dataclass
 class Lexicon:
     """Sorted hashes of insulting words and of their first letters."""
@@ -69,27 +62,53 @@ class Lexicon:
     roots: np.ndarray
 
 
-def learn_lexicon(column: pa.Array, toxic: np.ndarray) -> Lexicon:
-    """Words and roots that at least three toxic texts hold, 20 times as often as other texts do."""
-    parts = [(*text_bytes(part), y) for part, y in _parts(column, toxic)]
+#: Word counts on their way to a lexicon: whether of a root, its hash, the half and class of the texts, how many hold it.
+COUNTS = "root boolean, hash long, half int, toxic int, texts long"
+
+
+def word_counts(sample: DataFrame) -> DataFrame:
+    """In how many texts each word and each root stands, by half and class; partly summed."""
+    schema = arrow_schema(COUNTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in steps(batches):
+            data, offsets = text_bytes(part.column("text"))
+            group = 2 * part.column("half").to_numpy() + part.column("toxic").to_numpy()
+            for longest in (None, ROOT_BYTES):
+                w = _words(data, offsets, longest)
+                held = np.unique(np.stack([w.text.astype(np.uint64), w.hash], 1), axis=0)  # each word once per text
+                kinds, texts = np.unique(np.stack([group[held[:, 0].astype(np.int64)].astype(np.uint64), held[:, 1]], 1),
+                                         axis=0, return_counts=True)
+                own = kinds[:, 0].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), longest is not None)), pa.array(kinds[:, 1].view(np.int64)),
+                     pa.array(own // 2), pa.array(own % 2), pa.array(texts)], schema=schema)
+
+    return sample.select("text", "half", "toxic").mapInArrow(run, COUNTS)
+
+
+def learn_lexicons(sample: DataFrame, texts: np.ndarray) -> list[Lexicon]:
+    """Lexicons of the first half, of the second, and of both; ``texts`` counts each half's clean and toxic ones.
+
+    They hold words and roots that at least three toxic texts hold, 20 times as often as
+    other texts do. Only those come to the driver.
+    """
+    def held(halves: tuple[int, ...], toxic: int) -> Column:
+        return F.sum(F.when(F.col("half").isin(*halves) & (F.col("toxic") == toxic), F.col("texts")).otherwise(0))
+
+    choices = [(0,), (1,), (0, 1)]
+    counts = word_counts(sample).groupBy("root", "hash").agg(
+        *[held(halves, toxic).alias(f"{'bad' if toxic else 'good'}{i}") for i, halves in enumerate(choices) for toxic in (0, 1)])
+    telling = []
+    for i, halves in enumerate(choices):
+        clean, toxic = (max(1, int(n)) for n in texts[list(halves)].sum(0))
+        telling.append((F.col(f"bad{i}") >= 3) & (F.col(f"bad{i}") / toxic >= 20 * (F.col(f"good{i}") + 0.2) / clean))
+    found = counts.select("root", "hash", *[t.alias(f"in{i}") for i, t in enumerate(telling)]).where("in0 or in1 or in2").toPandas()
 
-    def telling(longest: int | None) -> np.ndarray:
-        seen, marks = [], []
-        for data, offsets, y in parts:
-            w = _words(data, offsets, longest)
-            order = np.lexsort((w.hash, w.text))
-            text, word = w.text[order], w.hash[order]
-            new = np.ones(len(word), bool)
-            new[1:] = (text[1:] != text[:-1]) | (word[1:] != word[:-1])
-            seen.append(word[new])
-            marks.append(y[text[new]])
-        words, at = np.unique(np.concatenate(seen), return_inverse=True)
-        bad = np.bincount(at, np.concatenate(marks), len(words))
-        good = np.bincount(at, minlength=len(words)) - bad
-        clean = max(1, len(toxic) - toxic.sum())
-        return words[(bad >= 3) & (bad / max(1, toxic.sum()) >= 20 * (good + 0.2) / clean)]
+    def hashes(i: int, root: bool) -> np.ndarray:
+        return np.sort(found["hash"][found[f"in{i}"] & (found["root"] == root)].to_numpy(np.int64).view(np.uint64))
 
-    return Lexicon(telling(None), telling(ROOT_BYTES))
+    return [Lexicon(hashes(i, False), hashes(i, True)) for i in range(3)]
 
 
 def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -148,40 +167,61 @@ def class_rows(total: np.ndarray, rows: int) -> np.ndarray:
     return np.where(np.arange(2) == rare, few, rows - few)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8_000, chars_per_row: int = 20_000) -> ToxicityModel | None:
-    """Fit on a bounded sample of labelled training documents; None without both classes.
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Whole texts of up to ``rows`` labelled training documents, and how many there are of each class.
 
-    At most ``rows`` documents are taken, by a hash of their ids, and at most
-    ``chars_per_row`` characters of each. Each class gets its share of them, but an
-    eighth at least if it has so many, so a rare class is learned too; weights restore
-    the true shares of the classes. The lexicon that a row's features use
-    comes from the other half of the rows, and so does the model that calibration
-    sees, so neither has seen the row's own label.
+    Rows are taken by a hash of their ids, ``class_rows`` of each class, in turn for the
+    two halves (column ``half``). Labels without a document do not count.
     """
-    marked = labels.where(trainable() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = labels.where(trainable() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    marked = stored(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled")
     found = dict(marked.groupBy("toxic").count().collect())
     total = np.array([found.get(k, 0) for k in (0, 1)])
-    taken = class_rows(total, rows)
-    clean, toxic = (marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(int(taken[k])) for k in (0, 1))
-    ids = clean.union(toxic)
-    sample = (docs.where("text is not null").select("doc_id", F.substring("text", 1, chars_per_row).alias("text"))
-              .join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id").combine_chunks())
-    y = np.array(sample.column("toxic").to_pylist(), float)
-    texts = sample.column("text").to_pylist()
-    half = np.arange(len(y)) % 2
-    if any(not (half[y == label] == k).any() for label in (0, 1) for k in (0, 1)):
-        half = np.where(y == 1, np.cumsum(y == 1), np.cumsum(y == 0)) % 2  # so that neither half lacks a class
-    if min([len(y), *(min(y[half == k].sum(), (1 - y[half == k]).sum()) for k in (0, 1))]) < 1:
+    order = F.row_number().over(Window.partitionBy("toxic").orderBy("mark", "doc_id"))
+    ids = [marked.where(F.col("toxic") == k).withColumn("mark", F.xxhash64("doc_id")).orderBy("mark", "doc_id").limit(int(n))
+           for k, n in enumerate(class_rows(total, rows))]
+    chosen = ids[0].union(ids[1]).select("doc_id", "toxic", (order % 2).alias("half"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
+    return stored(texts.select("text", "toxic", "half"), "sample"), total
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8_000) -> ToxicityModel | None:
+    """Fit on a bounded sample of labelled training documents; None without two of each class.
+
+    At most ``rows`` documents are taken, in full. Each class gets its share of them, but
+    an eighth at least if it has so many, so a rare class is learned too; weights restore
+    the true shares of the classes. The lexicon that a row's features use comes from the
+    other half of the rows, and so does the model that calibration sees, so neither has
+    seen the row's own label. Texts are read in tasks; only features and telling words
+    come to the driver.
+    """
+    ready(docs.sparkSession)
+    sample, total = training_sample(docs, labels, rows)
+    texts = np.zeros((2, 2), np.int64)
+    for half, toxic, n in sample.groupBy("half", "toxic").count().collect():
+        texts[half, toxic] = n
+    if not texts.all():
         return None
-    part = [pa.array([t for t, k in zip(texts, half) if k == own], pa.large_string()) for own in (0, 1)]
-    lexicons = [learn_lexicon(part[k], y[half == k]) for k in (0, 1)]
-    x = [np.concatenate([features(own, lexicons[1 - k]) for own, _ in _parts(part[k], y[half == k])]) for k in (0, 1)]
-    stands_for = total / taken
-    weight = (stands_for / stands_for.min())[y.astype(int)]
-    raw = np.concatenate([fit_trees(x[1 - k], y[half == 1 - k], weight[half == 1 - k]).raw(x[k]) for k in (0, 1)])
-    labelled, weight = (np.concatenate([v[half == 0], v[half == 1]]) for v in (y, weight))
-    return ToxicityModel(learn_lexicon(pa.array(texts, pa.large_string()), y),
-                         fit_trees(np.concatenate(x), labelled, weight), *fit_isotonic(raw, labelled, weight))
+    lexicons = learn_lexicons(sample, texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in steps(batches):
+            for own in (0, 1):
+                rows = part.filter(pa.array(part.column("half").to_numpy() == own))
+                if rows.num_rows:
+                    x = features(rows.column("text"), lexicons[1 - own])
+                    yield pa.RecordBatch.from_arrays([rows.column("half"), rows.column("toxic"), pa.array(x.tolist())], ["half", "toxic", "x"])
+
+    known = sample.mapInArrow(run, "half int, toxic int, x array<double>").toPandas()
+    half, y, x = known["half"].to_numpy(), known["toxic"].to_numpy(), np.stack(known["x"])
+    order = np.lexsort((*x.T, y, half))  # the same model however the rows arrive
+    half, y, x = half[order], y[order], x[order]
+    stands_for = total / texts.sum(0)
+    weight = (stands_for / stands_for.min())[y]
+    raw = np.zeros(len(y))
+    for k in (0, 1):
+        raw[half == k] = fit_trees(x[half != k], y[half != k], weight[half != k]).raw(x[half == k])
+    return ToxicityModel(lexicons[2], fit_trees(x, y, weight), *fit_isotonic(raw, y, weight))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
