@@ -11,7 +11,10 @@ single window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +25,32 @@ from ledgerline.spec import TableSpec
 CLOSED = ("delivered", "canceled", "unavailable")
 
 
+def versions_per_landing(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """One cleaned row per key and landing that brought it."""
+    cleaned = apply_rules(bronze, spec.rules)
+    key = [*spec.merge_keys, "landed_at"]
+    return first_per_key(cleaned, key, version_order(cleaned.columns, key, None))
+
+
+def version_periods(bronze: DataFrame, spec: TableSpec, state: Sequence[str]) -> DataFrame:
+    """Every state a key was known in, with the period in which it was current.
+
+    A version that equals the one before it in the columns ``state`` prolongs that
+    one's period. Adds ``valid_from``, ``valid_to`` (NULL while current) and ``is_current``.
+    """
+    in_order = Window.partitionBy(*spec.merge_keys).orderBy("landed_at")
+    versions = versions_per_landing(bronze, spec).select(*spec.merge_keys, *state, "landed_at")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in state])
+    first = F.lag("landed_at").over(in_order).isNull()
+    kept = versions.withColumn("_new", first | ~same).where("_new")
+    ends = F.lead("landed_at").over(in_order)
+    return kept.select(*spec.merge_keys, *state, F.col("landed_at").alias("valid_from"), ends.alias("valid_to"),
+                       ends.isNull().alias("is_current"))
+
+
 def order_versions(bronze_orders: DataFrame, spec: TableSpec) -> DataFrame:
     """One cleaned row per (order, landing), with the landing its validity ends at."""
-    cleaned = apply_rules(bronze_orders, spec.rules)
-    key = [*spec.merge_keys, "landed_at"]
-    per_landing = first_per_key(cleaned, key, version_order(cleaned.columns, key, None))
+    per_landing = versions_per_landing(bronze_orders, spec)
     nxt = Window.partitionBy(*spec.merge_keys).orderBy("landed_at")
     return per_landing.select(*spec.merge_keys, "order_status", "landed_at",
                               F.lead("landed_at").over(nxt).alias("valid_until"))

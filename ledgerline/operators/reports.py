@@ -7,14 +7,18 @@ size-checked joins. None of them collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.exact import (MONEY, as_exact, exact_mean, exact_percent, exact_ratio,
                                         exact_sum, rounded)
 from ledgerline.functions.geo import haversine_km
+from ledgerline.functions.ranks import rows_below
 from ledgerline.operators.joins import join_small
+from ledgerline.session import stored
 
 UNKNOWN = "unknown"
 CANCELLED_STATUSES = ("canceled", "unavailable")
@@ -245,3 +249,112 @@ def seller_state_flows(fact: DataFrame, sellers: DataFrame, customers: DataFrame
     return lines.groupBy("seller_state", "customer_state").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         exact_sum("price", 2).alias("revenue"))
+
+
+def sales_by_order_column(orders: DataFrame, fact: DataFrame, column: str) -> DataFrame:
+    """Orders, lines and revenue per value of a column of silver orders, NULL being one."""
+    values = orders.select("order_id", column)
+    lines = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(as_exact("price")).alias("price"))
+    return values.join(lines, "order_id", "left").groupBy(column).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        rounded(F.sum("price"), 2).alias("revenue"))
+
+
+def mart_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows inserted into, updated in or deleted from a mart between two of its states.
+
+    ``change_type`` tells which; the values are the new ones, or the old ones of a
+    deleted row. Rows that stayed the same are left out.
+    """
+    values = [c for c in after.columns if c != key]
+    old = before.select(F.col(key).alias("_key"), F.struct(*values).alias("_old"))
+    new = after.select(key, F.struct(*values).alias("_new"))
+    both = new.join(old, F.col(key).eqNullSafe(F.col("_key")), "full_outer")
+    kind = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    now = F.coalesce("_new", "_old")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        F.when(F.col("_new").isNull(), F.col("_key")).otherwise(F.col(key)).alias(key), kind.alias("change_type"),
+        *[now[c].alias(c) for c in values])
+
+
+def products_bought_together(fact: DataFrame, block: int = 200) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance (``lift``).
+
+    An order with more than ``block`` products is cut into blocks, and each pair of
+    blocks is compared on its own, so no single task holds all pairs of a huge order.
+    """
+    baskets = fact.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    cut = baskets.withColumn("blocks", F.ceil(size / block)).withColumn(
+        "block", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
+    cell = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "order_id", "product_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    a, b = cell.alias("a"), cell.alias("b")
+    same_cell = (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.low") == F.col("b.low")) & (F.col("a.high") == F.col("b.high"))
+    once = (F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block"))
+    pairs = a.join(b, same_cell & once & (F.col("a.product_id") < F.col("b.product_id"))).groupBy(
+        F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = fact.agg(F.count_distinct("order_id").alias("total"))  # one row
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+            .join(F.broadcast(total)).select(
+                "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def customer_rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's recency, frequency and spend, scored 1 to 5 by the share of persons who are worse."""
+    persons = customers.select("customer_id", "customer_unique_id")
+    own = stored(fact.join(persons, "customer_id").groupBy("customer_unique_id").agg(
+        F.to_date(F.max("purchase_timestamp")).alias("last"), F.count_distinct("order_id").alias("orders"),
+        exact_sum("total_amount", 2).alias("total_spent")), "persons")
+    known = own.agg(F.count(F.lit(1)).alias("persons"), F.max("last").alias("newest"))  # one row
+    for column, score in (("last", "recency_score"), ("orders", "frequency_score"), ("total_spent", "monetary_score")):
+        below = rows_below(own, F.col(column)).toDF("_value", score)
+        own = own.join(below, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+
+    def scored(c: str) -> Column:
+        return (1 + F.floor(5 * F.col(c) / F.col("persons"))).cast("int").alias(c)
+
+    return own.join(F.broadcast(known)).select(
+        "customer_unique_id", F.datediff("newest", "last").alias("recency_days"), "orders", "total_spent",
+        *[scored(c) for c in ("recency_score", "frequency_score", "monetary_score")])
+
+
+def review_text_lengths(reviews: DataFrame) -> DataFrame:
+    """Lengths of review messages per score, in characters, with exact percentiles.
+
+    Reviews are counted per score and length first, so percentiles need no sorted texts.
+    """
+    counts = reviews.groupBy("review_score", F.char_length(F.coalesce("review_comment_message", F.lit(""))).alias("length")).agg(
+        F.count(F.lit(1)).alias("n"))
+    own = Window.partitionBy("review_score")
+    held = F.when(F.col("length") > 0, F.col("n")).otherwise(0)
+    counts = counts.select("*", F.sum(held).over(own).alias("total"),
+                           F.sum(held).over(own.orderBy("length")).alias("upto"))
+    written = F.col("length") > 0
+
+    def at(percent: int) -> Column:
+        rank = F.expr(f"(total * {percent} + 99) div 100")
+        return F.min(F.when(written & (F.col("upto") >= rank), F.col("length"))).alias(f"p{percent}_length")
+
+    return counts.groupBy("review_score").agg(
+        F.sum("n").alias("reviews"), F.sum(held).alias("with_message"),
+        exact_ratio(F.sum(F.col("length") * F.col("n")), F.sum(held), 2).alias("avg_length"),
+        at(50), at(90), at(99), F.max(F.when(written, F.col("length"))).alias("max_length"))
+
+
+def category_demand_forecast(fact: DataFrame, products: DataFrame, first_week: dt.date, weeks: int = 8,
+                             history: int = 8) -> DataFrame:
+    """Expected lines per category for the ``weeks`` weeks from ``first_week`` on, a Monday.
+
+    The forecast is the weighted mean of the last ``history`` weeks before it, the
+    newest weighing most; weeks without a sale count as 0. Later lines are not used.
+    """
+    past = with_category(fact, products).where(F.col("purchase_timestamp") < F.lit(first_week))
+    ago = F.datediff(F.lit(first_week), F.trunc(F.to_date("purchase_timestamp"), "week")) / 7  # 1 is the last week
+    weight = F.greatest(history + 1 - ago, F.lit(0))
+    level = past.groupBy("category").agg((F.sum(weight) / (history * (history + 1) / 2)).alias("forecast_lines"))
+    starts = F.array(*[F.lit(first_week + dt.timedelta(weeks=k)) for k in range(weeks)])
+    return level.select("category", F.explode(starts).alias("week_start"), "forecast_lines")

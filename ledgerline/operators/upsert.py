@@ -52,24 +52,28 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return cond
 
 
-def with_merge_column(target: DataFrame) -> DataFrame:
-    """The target with a (NULL) merge timestamp column if it has none yet."""
-    if MERGE_TIMESTAMP in target.columns:
-        return target
-    return target.withColumn(MERGE_TIMESTAMP, F.lit(None).cast(T.TimestampType()))
+def with_columns_of(df: DataFrame, other: DataFrame) -> DataFrame:
+    """``df`` with the columns that only ``other`` has, as NULL."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in other.schema if f.name not in df.columns}
+    return df.withColumns(missing) if missing else df
 
 
 def replace_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key has no change, plus all change rows (NULL-safe keys)."""
+    """Target rows whose key has no change, plus all change rows (NULL-safe keys).
+
+    A column that only one side has is NULL in the other's rows.
+    """
+    target = with_columns_of(target, changes)
+    changes = with_columns_of(changes, target)
     change_keys = changes.select(*keys).alias("c")
     t = target.alias("t")
     kept = t.join(change_keys, _key_match(t, change_keys, keys), "left_anti")
-    return kept.select(*target.columns).unionByName(changes.select(*target.columns))
+    return kept.select(*target.columns).unionByName(changes)
 
 
 def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert stamped ``changes`` into ``target``; untouched rows keep a NULL merge time."""
-    return replace_keys(with_merge_column(target), changes, keys)
+    """Upsert stamped ``changes`` into ``target``; untouched rows have no merge time."""
+    return replace_keys(target, changes, keys)
 
 
 def matched_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

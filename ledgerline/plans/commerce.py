@@ -53,8 +53,8 @@ RAW_SCHEMAS = {
     "category_translation": "product_category_name string, product_category_name_english string",
 }
 
-# Review messages hold quoted newlines and doubled quotes.
-_MULTILINE_CSV = (("multiLine", "true"), ("escape", '"'))
+# Review messages hold quoted line ends, which stay as they are, and doubled quotes.
+_MULTILINE_CSV = (("multiLine", "true"), ("escape", '"'), ("lineSep", "\n"))
 
 _TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
           "order_delivered_customer_date", "order_estimated_delivery_date")

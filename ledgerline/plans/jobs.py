@@ -20,8 +20,8 @@ from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import collapse, drop_outlying_points, refine
 from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.upsert import LIVE_BATCH_ID, change_set, live_rows
-from ledgerline.plans import commerce, incremental
-from ledgerline.plans.layers import FACT, Lakehouse
+from ledgerline.plans import commerce, corrections, incremental
+from ledgerline.plans.layers import FACT, SILVER, Lakehouse
 from ledgerline.plans.views import LayerViews
 from ledgerline.session import configure, new_run_root
 from ledgerline.sources.bronze import BRONZE, FACT_PARTITIONING, results_frame, with_audit
@@ -512,3 +512,62 @@ def incremental_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue flowing from each seller state to each customer state."""
     return reports.seller_state_flows(*_fact_and(spark, raw_dir, "sellers", "customers"))
+
+
+# -- corrections and history -------------------------------------------------------------------
+def _all_layers(spark: SparkSession, raw_dir: str, label: str) -> Lakehouse:
+    """Bronze, silver and gold with every landing."""
+    lh = lakehouse(spark, raw_dir, label)
+    backfill_bronze(lh)
+    lh.silver_rebuild()
+    lh.gold_rebuild()
+    return lh
+
+
+def withdraw_landing(spark: SparkSession, raw_dir: str, landing: str = "batch_3") -> DataFrame:
+    """Load everything, take one landing back out of all layers; return the order summary."""
+    lh = _all_layers(spark, raw_dir, "withdraw")
+    corrections.withdraw_landing(lh, landing)
+    return lh.gold("order_summary")
+
+
+def erase_persons(spark: SparkSession, raw_dir: str, starting_with: str = "0") -> DataFrame:
+    """Load everything, erase the persons whose id starts so; report rows per table."""
+    lh = _all_layers(spark, raw_dir, "erase")
+    persons = lh.source.all_rows(lh.by_name["customers"]).select("customer_unique_id").distinct()
+    return corrections.erase_persons(lh, persons.where(F.col("customer_unique_id").startswith(starting_with)))
+
+
+def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every state each order was known in, with its period, as a stored table."""
+    lh = lakehouse(spark, raw_dir, "order-history")
+    backfill_bronze(lh, ("orders",))
+    spec = lh.by_name["orders"]
+    state = ("customer_id", "order_status", *[r.column for r in spec.rules])
+    lh.store.replace(history.version_periods(lh.bronze("orders"), spec, state), SILVER, "order_history")
+    return lh.store.read(SILVER, "order_history")
+
+
+def customer_metrics_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What the live landings inserted, updated and deleted in the customer mart."""
+    after = views(spark, raw_dir)
+    numbered = {n: after.raw(n).where("landing_batch != 'live'") for n in FACT_NAMES}
+    before = LayerViews(LandingTables(numbered))
+    return reports.mart_changes(before.mart("customer_metrics"), after.mart("customer_metrics"), "customer_id")
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.products_bought_together(views(spark, raw_dir).fact)
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.customer_rfm_scores(*_fact_and(spark, raw_dir, "customers"))
+
+
+def review_text_length_by_score(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.review_text_lengths(views(spark, raw_dir).silver("order_reviews"))
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected lines per category and week from 6 August 2018 on."""
+    return reports.category_demand_forecast(*_fact_and(spark, raw_dir, "products"), dt.date(2018, 8, 6))

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import refine
-from ledgerline.operators.upsert import (MERGE_TIMESTAMP, change_set, live_rows, matched_keys, merge,
-                                         replace_keys, stamp)
+from ledgerline.operators.upsert import change_set, live_rows, matched_keys, replace_keys, stamp
 from ledgerline.plans import commerce
-from ledgerline.session import concurrently
-from ledgerline.sources.bronze import BRONZE, BronzeLoader, LoadResult, utc_now
+from ledgerline.session import concurrently, stored
+from ledgerline.sources.bronze import BRONZE, LOAD, BronzeLoader, LoadResult, utc_now
 from ledgerline.sources.storage import TableNotFound, TableStore
 from ledgerline.spec import TableSpec
 
@@ -29,6 +28,8 @@ SILVER = "silver"
 GOLD = "gold"
 FACT = "fact_order_items"
 BUCKET = "key_bucket"
+#: Bytes of bronze files per bucket of a silver fact; a smaller table has no buckets.
+BUCKET_BYTES = 1 << 30
 
 
 @dataclass
@@ -57,7 +58,7 @@ class Lakehouse:
     """Bronze, silver and gold tables of one store, built from one landing source."""
 
     def __init__(self, store: TableStore, source=None, specs: Sequence[TableSpec] = commerce.ALL,
-                 clock=utc_now, silver_buckets: int = 16) -> None:
+                 clock=utc_now, silver_buckets: int | None = None) -> None:
         self.store = store
         self.source = source
         self.specs = list(specs)
@@ -78,56 +79,56 @@ class Lakehouse:
         return self.loader().run(selector)
 
     def bronze(self, name: str) -> DataFrame:
-        return self.store.read(BRONZE, name)
+        return self.store.read(BRONZE, name).drop(LOAD)
 
     # -- silver ------------------------------------------------------------------
     def silver(self, name: str) -> DataFrame:
-        df = self.store.read(SILVER, name)
-        return df.drop(BUCKET) if BUCKET in df.columns else df
+        return self.store.read(SILVER, name).drop(BUCKET)
 
-    def _bucketed(self, spec: TableSpec) -> bool:
-        return spec.is_fact and bool(spec.merge_keys) and self.silver_buckets > 0
+    def _bucket_count(self, spec: TableSpec) -> int:
+        """Buckets for a new version of a silver table: as given, or by the size of its bronze table."""
+        if not (spec.is_fact and spec.merge_keys):
+            return 1
+        return self.silver_buckets or 1 + self.store.size_bytes(BRONZE, spec.name) // BUCKET_BYTES
 
-    def _bucket_of(self, spec: TableSpec):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in spec.merge_keys]), F.lit(self.silver_buckets))
+    def _bucket_of(self, spec: TableSpec, buckets: int):
+        """``<bucket>-of-<buckets>``, so that a stored table tells how it is laid out."""
+        number = F.pmod(F.xxhash64(*[F.col(k) for k in spec.merge_keys]), F.lit(buckets))
+        return F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))
 
     def write_silver(self, df: DataFrame, spec: TableSpec) -> int:
-        """Replace a silver table; facts are laid out in buckets of their merge key.
+        """Replace a silver table; large facts are laid out in buckets of their merge key.
 
-        Each bucket is one folder holding one file per write, so an upsert can
-        rewrite just the buckets its changes fall in (``upsert_silver``).
+        Each bucket is one folder, so an upsert can rewrite just those its changes fall
+        in (``upsert_silver``). A large bucket is written by several tasks.
         """
-        if not self._bucketed(spec):
+        buckets = self._bucket_count(spec)
+        if buckets == 1:
             return self.store.replace(df, SILVER, spec.name)
-        laid_out = df.withColumn(BUCKET, self._bucket_of(spec)).repartition(F.col(BUCKET))
+        laid_out = df.withColumn(BUCKET, self._bucket_of(spec, buckets)).hint("rebalance", BUCKET)
         return self.store.replace(laid_out, SILVER, spec.name, (BUCKET,))
 
-    def upsert_silver(self, spec: TableSpec, changes: DataFrame, stamped: bool = True) -> int:
-        """Merge ``changes`` into the silver table by merge key, rewriting only touched buckets.
+    def upsert_silver(self, spec: TableSpec, changes: DataFrame) -> int:
+        """Merge ``changes`` into the silver table by merge key; returns the rows written.
 
-        The touched bucket numbers (at most ``silver_buckets`` small integers)
-        select the target partitions to read; the merged rows of those buckets
-        are checkpointed to the shared folder, cutting them loose from the files
-        about to be replaced, and then overwrite exactly those partitions.
-        Returns the rows written.
+        A table without buckets gets a new version. Otherwise the touched bucket numbers
+        select the partitions to read; the merged rows of those buckets are stored apart,
+        cutting them loose from the files about to be replaced, and then overwrite
+        exactly those partitions. A change set with a new column rewrites the table.
         """
-        keys = list(spec.merge_keys)
-        combine = merge if stamped else replace_keys
         if not self.store.exists(SILVER, spec.name):
             return self.write_silver(changes, spec)
-        stored = self.store.read(SILVER, spec.name)
-        adds_column = stamped and MERGE_TIMESTAMP not in stored.columns
-        if not self._bucketed(spec) or BUCKET not in stored.columns or adds_column:
-            # The first merge adds the merge-time column to every file: a full rewrite.
-            return self.write_silver(combine(self.silver(spec.name), changes, keys), spec)
-        changes = changes.withColumn(BUCKET, self._bucket_of(spec))
+        target = self.store.read(SILVER, spec.name)
+        if BUCKET not in target.columns or set(changes.columns) - set(target.columns):
+            return self.write_silver(replace_keys(target.drop(BUCKET), changes, spec.merge_keys), spec)
+        buckets = int(self.store.partition_values(SILVER, spec.name, BUCKET)[0].split("-of-")[1])
+        changes = changes.withColumn(BUCKET, self._bucket_of(spec, buckets))
         touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
         if not touched:
             return 0
-        target = stored.where(F.col(BUCKET).isin(touched))
-        merged = combine(target, changes, keys)
-        merged = merged.select(*target.columns).repartition(F.col(BUCKET)).checkpoint()
-        return self.store.replace_partitions(merged, SILVER, spec.name, (BUCKET,))
+        merged = replace_keys(target.where(F.col(BUCKET).isin(touched)), changes, spec.merge_keys)
+        merged = stored(merged.hint("rebalance", BUCKET), "merged-buckets")
+        return self.store.replace_partitions(merged.hint("rebalance", BUCKET), SILVER, spec.name, (BUCKET,))
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table: its silver version, or bronze when silver does not exist yet."""
@@ -212,7 +213,7 @@ class Lakehouse:
         live = live_rows(bronze)
         if live.isEmpty():
             return skipped
-        changes = stamp(change_set(live, spec), merge_time or self.clock()).checkpoint()
+        changes = stored(stamp(change_set(live, spec), merge_time or self.clock()), "changes")
         if not self.store.exists(SILVER, spec.name):
             rows = self.write_silver(changes, spec)
             return MergeReport(spec.name, rows, rows, 0, rows, "merged")

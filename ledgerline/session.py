@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUN_FOLDER = "ledgerline-runs"
 
@@ -58,6 +58,16 @@ def new_run_root(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/{RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    It is computed once, and a lost executor costs only the tasks it was running.
+    """
+    path = new_run_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def concurrently(*jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs side by side; their results in order.
 

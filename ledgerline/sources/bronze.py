@@ -8,6 +8,10 @@ Loads by selector:
   own partition, so a replay changes nothing.
 - ``"live"``: the live landings that bronze does not hold yet, appended.
 
+Facts that arrive as files can instead be loaded file by file (``load_part``): each
+load is a part of its own, which a repeated attempt replaces, so every row of every
+file is stored once without comparing rows.
+
 Bronze facts are partitioned by ``batch_id``, so a batch replace and the live
 filter of change capture touch only their own partition. Each table loads on
 its own: one failure is reported and the others still load. Before any
@@ -36,6 +40,8 @@ BRONZE = "bronze"
 LIVE_BATCH_ID = "live_stream"
 SELECTORS = ("1", "2", "3", "4", "live")
 FACT_PARTITIONING = ("batch_id",)
+#: Outermost partition of facts loaded by files; names the load that wrote a row.
+LOAD = "load_id"
 
 Clock = Callable[[], dt.datetime]
 
@@ -167,6 +173,8 @@ class BronzeLoader:
         stored = self._stored_schema(spec)
         if stored is None:
             return df
+        if LOAD in stored.names:
+            raise ValueError(f"{BRONZE}.{spec.name} is loaded by files, not by named landings")
         return align_to_stored(df, stored, f"{BRONZE}.{spec.name}", self.evolve)
 
     # -- loads -----------------------------------------------------------------
@@ -188,6 +196,11 @@ class BronzeLoader:
         df = with_audit(self.source.all_rows(spec), spec, load_time)
         return self.store.replace(df, BRONZE, spec.name, FACT_PARTITIONING if spec.is_fact else ())
 
+    def load_part(self, spec: TableSpec, raw: DataFrame, load_id: str) -> None:
+        """Store raw rows as the load ``load_id``; the same load again replaces itself."""
+        rows = with_audit(raw, spec, self.clock())
+        self.store.replace_part(rows, BRONZE, spec.name, LOAD, load_id, FACT_PARTITIONING)
+
     def load_live(self, spec: TableSpec, load_time: dt.datetime) -> int:
         """Append the live landings bronze does not hold yet."""
         df = self._bronze_rows(spec, LIVE, load_time)

@@ -9,8 +9,10 @@ from its newest complete version (one with Spark's ``_SUCCESS`` marker), so:
 - readers never see a half-written table, and an executor lost mid-write only
   leaves an incomplete folder that is ignored.
 
-Appends and partition overwrites go into the current version. Every write is
-also registered in the session catalog as ``<layer>.<name>`` and reports the
+Appends and partition overwrites go into the current version. Beside its files
+each version keeps the table's schema, so a read needs no look into them, and a
+column that a later write adds is there for every reader, by path or by name;
+rows written before read it as NULL. Every write is also registered in the session catalog as ``<layer>.<name>`` and reports the
 rows written through an ``Observation``, so no second job recounts them.
 Old versions are kept, which gives simple time travel by version number, until
 ``drop_superseded`` removes those of the same run.
@@ -18,13 +20,23 @@ Old versions are kept, which gives simple time travel by version number, until
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
+SCHEMA_FILE = "_table.json"
+
+
+def with_new_columns(stored: T.StructType, incoming: T.StructType) -> T.StructType:
+    """The stored columns, all nullable, and then those that only ``incoming`` has."""
+    names = set(stored.names)
+    fields = [*stored.fields, *(f for f in incoming.fields if f.name not in names)]
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
 
 
 class TableNotFound(LookupError):
@@ -45,6 +57,7 @@ class TableStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._registered: dict[tuple[str, str], str] = {}
         self._written: dict[tuple[str, str], list[str]] = {}
+        self._layouts: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -90,6 +103,51 @@ class TableStore:
         """Numbers of the complete versions, oldest first."""
         return [v for v, _, ok in self._versions(layer, name) if ok]
 
+    def size_bytes(self, layer: str, name: str) -> int:
+        """Bytes of the current version's files; 0 without one."""
+        path = self.location(layer, name)
+        return self._fs(path).getContentSummary(self._path(path)).getLength() if path else 0
+
+    def partition_values(self, layer: str, name: str, column: str) -> list[str]:
+        """Values of the table's outermost partition column, as their folders name them."""
+        path = self.location(layer, name)
+        found = self._fs(path).globStatus(self._path(f"{path}/{column}=*")) if path else None
+        return [st.getPath().getName().split("=", 1)[1] for st in found or []]
+
+    def text(self, path: str) -> str:
+        """Contents of a small text file."""
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    # -- schema --------------------------------------------------------------
+    def _layout(self, path: str) -> tuple[T.StructType, tuple[str, ...]] | None:
+        """Schema and partition columns that a version keeps; None for files written otherwise."""
+        if path not in self._layouts:
+            file = self._path(f"{path}/{SCHEMA_FILE}")
+            if not self._fs(path).exists(file):
+                return None
+            kept = json.loads(self.text(f"{path}/{SCHEMA_FILE}"))
+            self._layouts[path] = T.StructType.fromJson(kept["schema"]), tuple(kept["partition_by"])
+        return self._layouts[path]
+
+    def _keep_layout(self, path: str, incoming: T.StructType, partition_by: Sequence[str]) -> None:
+        """Keep the schema of a version with the columns that ``incoming`` adds."""
+        old = self._layout(path)
+        schema = with_new_columns(old[0] if old else T.StructType(), incoming)
+        if old and old[0] == schema:
+            return
+        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        stream = self._fs(path).create(self._path(f"{path}/{SCHEMA_FILE}"), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self._layouts[path] = schema, tuple(partition_by)
+        self._registered = {k: v for k, v in self._registered.items() if v != path}
+
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
         """The table's newest complete version, or a given one."""
@@ -99,7 +157,9 @@ class TableStore:
             path = next((p for v, p, ok in self._versions(layer, name) if ok and v == version), None)
         if path is None:
             raise TableNotFound(f"{layer}.{name} has no complete version under {self.root}")
-        return self.spark.read.format(self.fmt).load(path)
+        layout = self._layout(path)
+        reader = self.spark.read.schema(layout[0]) if layout else self.spark.read
+        return reader.format(self.fmt).load(path)
 
     # -- writes --------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str, partition_by: Sequence[str],
@@ -113,6 +173,15 @@ class TableStore:
         writer.save(path)
         return int(obs.get.get("rows", 0))
 
+    def _add(self, df: DataFrame, layer: str, name: str, path: str, mode: str,
+             partition_by: Sequence[str], dynamic: bool = False) -> int:
+        if self._layout(path) is None:
+            self._keep_layout(path, self.read(layer, name).schema, partition_by)
+        rows = self._write(df, path, mode, partition_by, dynamic)
+        self._keep_layout(path, df.schema, partition_by)
+        self.register(layer, name)
+        return rows
+
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the table's next version; returns rows written."""
@@ -122,6 +191,7 @@ class TableStore:
                    if st.getPath().getName()[1:].isdigit()]
         path = f"{d}/{VERSION_PREFIX}{max(numbers, default=0) + 1:08d}"
         rows = self._write(df, path, "errorifexists", partition_by)
+        self._keep_layout(path, df.schema, partition_by)
         self._written.setdefault((layer, name), []).append(path)
         self.register(layer, name)
         return rows
@@ -142,9 +212,7 @@ class TableStore:
         path = self.location(layer, name)
         if path is None:
             return self.replace(df, layer, name, partition_by)
-        rows = self._write(df, path, "append", partition_by)
-        self.register(layer, name)
-        return rows
+        return self._add(df, layer, name, path, "append", partition_by)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_by: Sequence[str]) -> int:
@@ -152,9 +220,38 @@ class TableStore:
         path = self.location(layer, name)
         if path is None:
             return self.replace(df, layer, name, partition_by)
-        rows = self._write(df, path, "overwrite", partition_by, dynamic=True)
+        return self._add(df, layer, name, path, "overwrite", partition_by, dynamic=True)
+
+    def replace_part(self, df: DataFrame, layer: str, name: str, column: str, value: str,
+                     partition_by: Sequence[str] = ()) -> None:
+        """Write ``df`` as the rows whose ``column`` is ``value``, in place of any there.
+
+        ``column`` is the table's outermost partition column and not one of ``df``'s. For
+        loads that may be repeated after a failure: the same part is written again. The
+        catalog is not told; call ``register`` after the last part.
+        """
+        path = self.location(layer, name)
+        schema = df.withColumn(column, F.lit(value)).schema
+        if path is None:
+            empty = self.spark.createDataFrame([], schema)
+            self.replace(empty, layer, name, (column, *partition_by))
+            path = self.location(layer, name)
+        df.write.format(self.fmt).mode("overwrite").partitionBy(*partition_by).save(f"{path}/{column}={value}")
+        self._keep_layout(path, schema, (column, *partition_by))
+
+    def clear_partition(self, layer: str, name: str, column: str, value: str) -> None:
+        """Leave no rows in the partitions of ``column`` = ``value``, at the first or second level."""
+        path = self.location(layer, name)
+        schema, parts = self._layout(path)
+        empty = self.spark.createDataFrame([], schema).drop(*parts)
+        for level in ("", "*/"):
+            for st in self._fs(path).globStatus(self._path(f"{path}/{level}{column}={value}")) or []:
+                empty.write.format(self.fmt).mode("overwrite").save(st.getPath().toString())
         self.register(layer, name)
-        return rows
+
+    def older_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of the versions before the current one."""
+        return [path for _, path, _ in self._versions(layer, name)][:-1]
 
     # -- catalog -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -178,7 +275,11 @@ class TableStore:
         self._registered[(layer, name)] = path
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-        self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING {self.fmt} LOCATION '{path}'")
+        layout, columns, parts = self._layout(path), "", ""
+        if layout:
+            columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout[0]) + ")"
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in layout[1])})" if layout[1] else ""
+        self.spark.sql(f"CREATE TABLE `{db}`.`{name}` {columns} USING {self.fmt} {parts} LOCATION '{path}'")
         self._refresh(f"`{db}`.`{name}`", path)
 
     def _refresh(self, table: str, path: str) -> None:

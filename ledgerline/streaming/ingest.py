@@ -5,47 +5,61 @@ write is idempotent, so replaying a micro-batch after a failure (which
 Structured Streaming does when the batch did not commit) leaves the same
 tables:
 
-- ingest appends only the landings (by ``landed_at``) bronze does not hold yet;
+- ingest stores each micro-batch as a part of its own, which a replay replaces;
 - upsert merges a change set whose rows replace their keys whole, so merging
   it twice equals merging it once.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgerline.operators.upsert import change_set, stamp
 from ledgerline.plans.layers import SILVER, Lakehouse
-from ledgerline.sources.bronze import utc_now, with_audit
+from ledgerline.session import concurrently
+from ledgerline.sources.bronze import BRONZE, utc_now, with_audit
 from ledgerline.spec import TableSpec
 from ledgerline.streaming.sources import await_all, landing_stream, run_available, start_available
 
 
-def start_ingest(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
-                 fmt: str = "parquet", files_per_batch: int = 1):
-    """Start loading each newly arrived landing file of one table into bronze exactly once."""
+def start_ingest(lh: Lakehouse, spec: TableSpec, arrivals: DataFrame, checkpoint: str):
+    """Start loading a stream of one table's landing files into bronze, each file exactly once."""
     loader = lh.loader()
 
     def load(batch: DataFrame, epoch: int) -> None:
-        loader.append_new_landings(spec, with_audit(batch, spec, utc_now()))
+        stream = json.loads(lh.store.text(f"{checkpoint}/metadata"))["id"]
+        loader.load_part(spec, batch, f"{stream}-{epoch}")
 
-    stream = landing_stream(lh.spark, folder, spec.raw_schema, fmt, files_per_batch,
-                            spec.csv_options if fmt == "csv" else ())
-    return start_available(stream.writeStream.foreachBatch(load), checkpoint)
+    return start_available(arrivals.writeStream.foreachBatch(load), checkpoint)
 
 
-def ingest_new_files(lh: Lakehouse, specs, folders, checkpoints, fmt: str = "parquet",
-                     files_per_batch: int = 1) -> None:
-    """Ingest several tables' landing folders, one concurrent stream per table."""
-    registering, lh.store.register_tables = lh.store.register_tables, False
-    try:
-        queries = [start_ingest(lh, s, f, c, fmt, files_per_batch)
-                   for s, f, c in zip(specs, folders, checkpoints)]
-        await_all(*queries)
-    finally:
-        lh.store.register_tables = registering
-    for s in specs:
-        lh.store.register("bronze", s.name)
+def ingest_new_files(lh: Lakehouse, arrivals: Mapping[str, DataFrame], checkpoints: str) -> None:
+    """Ingest the new files of several facts, one concurrent stream per table.
+
+    ``checkpoints`` is a folder that keeps, per table, which files are loaded. A run
+    that broke off is completed by the next one; a run without new files changes nothing.
+    """
+    await_all(*[start_ingest(lh, lh.by_name[name], stream, f"{checkpoints}/{name}")
+                for name, stream in arrivals.items()])
+    for name in arrivals:
+        lh.store.register(BRONZE, name)
+
+
+def backfill_from_folders(lh: Lakehouse) -> None:
+    """Load every landing file not loaded yet, then rebuild silver and gold.
+
+    The lakehouse's source is a ``LandingFolders``. Dimensions are replaced by what
+    their files hold now.
+    """
+    loader, when = lh.loader(), lh.clock()
+    concurrently(*[partial(loader.load_dimension, spec, when) for spec in loader.dimensions])
+    ingest_new_files(lh, {s.name: lh.source.arrivals(s) for s in loader.facts}, f"{lh.store.root}/_ingest")
+    lh.silver_rebuild()
+    lh.gold_rebuild()
 
 
 def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
@@ -55,8 +69,8 @@ def upsert_stream(lh: Lakehouse, spec: TableSpec, folder: str, checkpoint: str,
     def upsert(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(batch.landing_batch == "live") if live_only else batch
         now = utc_now()
-        changes = stamp(change_set(with_audit(rows, spec, now), spec), now).checkpoint()
-        lh.upsert_silver(spec, changes)
+        lh.upsert_silver(spec, stamp(change_set(with_audit(rows, spec, now), spec), now))
+        lh.store.drop_superseded()
 
     stream = landing_stream(lh.spark, folder, spec.raw_schema, fmt, files_per_batch)
     registering, lh.store.register_tables = lh.store.register_tables, False

@@ -20,7 +20,7 @@ def landing_stream(spark: SparkSession, folder: str, schema: str | T.StructType,
     """A streaming DataFrame over the files arriving in ``folder``."""
     reader = (spark.readStream.format(fmt).schema(schema)
               .option("maxFilesPerTrigger", str(files_per_batch))
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false").option("maxFileAge", "36500d"))
     if fmt == "csv":
         reader = reader.option("header", "true")
     for k, v in options:

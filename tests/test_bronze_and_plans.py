@@ -81,6 +81,7 @@ def test_upsert_rewrites_only_touched_buckets(spark, data_root):
     from ledgerline.plans.layers import BUCKET
 
     lh = jobs.lakehouse(spark, str(data_root / "sf0.001"), "test-buckets")
+    lh.silver_buckets = 16
     jobs.backfill_bronze(lh, ("orders",))
     spec = lh.by_name["orders"]
     lh.build_silver(spec)
