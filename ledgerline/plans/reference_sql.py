@@ -12,6 +12,8 @@ which is half away from zero on the exact mean S / n.
 
 from __future__ import annotations
 
+import re
+
 DECIMAL_RE = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *$"
 INTEGER_RE = r"^ *[+-]?[0-9]+ *$"
 TIME_RE = (r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -592,7 +594,103 @@ SELLER_STATE_FLOWS_SQL = (
     f"LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id GROUP BY 1, 2"
 )
 
+
+# -- corrections, history and customer reports ------------------------------------------------
+def _over_rows(sql: str, condition: str, tables: str = "orders|order_items|order_payments|order_reviews") -> str:
+    """``sql`` over only those rows of the raw tables that meet ``condition``."""
+    return re.sub(rf"\braw_({tables})\b", rf"(SELECT * FROM raw_\1 WHERE {condition})", sql)
+
+
+WITHDRAW_LANDING_SQL = _over_rows(ORDER_SUMMARY_SQL, "landing_batch <> 'batch_3'")
+
+_ERASED_ACCOUNTS = ("SELECT customer_id FROM raw_customers WHERE customer_unique_id IN "
+                    "(SELECT customer_unique_id FROM raw_customers WHERE customer_unique_id LIKE '0%')")
+_NOT_ERASED = ("(order_id IS NULL OR order_id NOT IN "
+               f"(SELECT order_id FROM raw_orders WHERE customer_id IN ({_ERASED_ACCOUNTS})))")
+
+
+def _after_erasing(sql: str) -> str:
+    return _over_rows(_over_rows(sql, f"customer_id NOT IN ({_ERASED_ACCOUNTS})", "customers")
+                      if "raw_customers" in sql else sql, _NOT_ERASED)
+
+
+_ERASED_TABLES = [("bronze", t, f"SELECT * FROM raw_{t}")
+                  for t in ("customers", "orders", "order_items", "order_payments", "order_reviews")] + [
+    ("silver", "customers", SILVER_CUSTOMERS_SQL), ("silver", "orders", SILVER_ORDERS_SQL),
+    ("silver", "order_items", SILVER_ORDER_ITEMS_SQL), ("silver", "order_payments", SILVER_ORDER_PAYMENTS_SQL),
+    ("silver", "order_reviews", SILVER_ORDER_REVIEWS_SQL), ("gold", "fact_order_items", FACT_ORDER_ITEMS_SQL),
+    ("gold", "order_summary", ORDER_SUMMARY_SQL), ("gold", "customer_metrics", CUSTOMER_METRICS_SQL),
+    ("gold", "seller_performance", SELLER_PERFORMANCE_SQL), ("gold", "product_performance", PRODUCT_PERFORMANCE_SQL)]
+ERASE_PERSONS_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_before, "
+    f"(SELECT count(*) FROM ({_after_erasing(sql)})) AS rows_after" for layer, name, sql in _ERASED_TABLES)
+
+_STATE = ["customer_id", "order_status", *_ORDER_TIMES]
+ORDER_VERSION_HISTORY_SQL = (
+    f"SELECT order_id, {', '.join(_STATE)}, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, "
+    "lead(landed_at) OVER w IS NULL AS is_current FROM (SELECT *, lag(landed_at) OVER v IS NULL OR "
+    + " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER v" for c in _STATE)
+    + f" AS is_new FROM ({_latest(_ORDERS_CLEAN, 'order_id, landed_at', _ORDER_COLS)}) "
+    "WINDOW v AS (PARTITION BY order_id ORDER BY landed_at)) WHERE is_new "
+    "WINDOW w AS (PARTITION BY order_id ORDER BY landed_at)")
+
+_NUMBERED_CUSTOMER_METRICS = _over_rows(CUSTOMER_METRICS_SQL, "landing_batch <> 'live'")
+_CUSTOMER_VALUES = ["total_orders", "total_spent", "avg_order_value", "last_order_date", "avg_review_score"]
+CUSTOMER_METRICS_CHANGES_SQL = (
+    "SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, CASE WHEN b.customer_id IS NULL THEN 'insert' "
+    "WHEN a.customer_id IS NULL THEN 'delete' ELSE 'update' END AS change_type, "
+    + ", ".join(f"CASE WHEN a.customer_id IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _CUSTOMER_VALUES)
+    + f" FROM ({CUSTOMER_METRICS_SQL}) a FULL JOIN "
+    f"({_NUMBERED_CUSTOMER_METRICS}) b "
+    "ON a.customer_id = b.customer_id WHERE a.customer_id IS NULL OR b.customer_id IS NULL OR "
+    + " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CUSTOMER_VALUES))
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH f AS MATERIALIZED (SELECT DISTINCT order_id, product_id FROM ({FACT_ORDER_ITEMS_SQL})), "
+    "n AS (SELECT product_id, count(*) AS n FROM f GROUP BY 1), "
+    "p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together "
+    "FROM f a JOIN f b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2) "
+    "SELECT p.*, x.n AS orders_a, y.n AS orders_b, orders_together * "
+    "(SELECT count(DISTINCT order_id) FROM f) / (CAST(x.n AS DOUBLE) * y.n) AS lift "
+    "FROM p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b")
+
+CUSTOMER_RFM_SCORES_SQL = (
+    "WITH p AS MATERIALIZED (SELECT c.customer_unique_id, CAST(max(purchase_timestamp) AS DATE) AS last, "
+    f"count(DISTINCT order_id) AS orders, {_round_sum('total_amount', 2)} AS total_spent "
+    f"FROM ({FACT_ORDER_ITEMS_SQL}) f JOIN ({SILVER_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id GROUP BY 1) "
+    "SELECT customer_unique_id, CAST(date_diff('day', last, max(last) OVER ()) AS INTEGER) AS recency_days, "
+    "orders, total_spent, "
+    + ", ".join(f"CAST(1 + 5 * (rank() OVER (ORDER BY {c} NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS {score}"
+                for c, score in (("last", "recency_score"), ("orders", "frequency_score"), ("total_spent", "monetary_score")))
+    + " FROM p")
+
+_MESSAGE_LENGTHS = (f"SELECT review_score, length(review_comment_message) AS n FROM ({SILVER_ORDER_REVIEWS_SQL})")
+REVIEW_TEXT_LENGTH_BY_SCORE_SQL = (
+    "SELECT review_score, count(*) AS reviews, count(*) FILTER (WHERE n > 0) AS with_message, "
+    "round(CAST(sum(n) AS DECIMAL(28,10)) / nullif(count(*) FILTER (WHERE n > 0), 0), 2) AS avg_length, "
+    + ", ".join(f"CAST(quantile_disc(n, {q}) FILTER (WHERE n > 0) AS INTEGER) AS p{round(100 * q)}_length" for q in (0.5, 0.9, 0.99))
+    + f", CAST(max(n) FILTER (WHERE n > 0) AS INTEGER) AS max_length FROM ({_MESSAGE_LENGTHS}) GROUP BY 1")
+
+CSV_LANDING_BACKFILL_SQL = _bronze("raw_order_reviews", "order_reviews_dataset.csv")
+EVOLVED_COLUMN_REFRESH_SQL = (
+    "SELECT sales_channel, count(*) AS orders, CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines, "
+    "CAST(round(sum(price), 2) AS DOUBLE) AS revenue FROM (SELECT order_id, CASE WHEN landing_batch IN "
+    "('batch_4', 'live') THEN CASE WHEN regexp_matches(order_id, '^[0-7]') THEN 'web' ELSE 'app' END END AS "
+    f"sales_channel FROM ({SILVER_ORDERS_SQL})) o LEFT JOIN (SELECT order_id, count(*) AS lines, "
+    f"sum(CAST(price AS DECIMAL(28,10))) AS price FROM ({FACT_ORDER_ITEMS_SQL}) GROUP BY 1) f "
+    "ON o.order_id = f.order_id GROUP BY 1")
+
+
 BY_QUERY = {
+    "withdraw_landing": WITHDRAW_LANDING_SQL,
+    "erase_persons": ERASE_PERSONS_SQL,
+    "order_version_history": ORDER_VERSION_HISTORY_SQL,
+    "customer_metrics_changes": CUSTOMER_METRICS_CHANGES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "review_text_length_by_score": REVIEW_TEXT_LENGTH_BY_SCORE_SQL,
+    "csv_landing_backfill": CSV_LANDING_BACKFILL_SQL,
+    "evolved_column_refresh": EVOLVED_COLUMN_REFRESH_SQL,
     "silver_orders": SILVER_ORDERS_SQL,
     "silver_order_items": SILVER_ORDER_ITEMS_SQL,
     "silver_order_payments": SILVER_ORDER_PAYMENTS_SQL,
