@@ -84,6 +84,9 @@ class TableStore:
                 out.append((int(n[1:]), p, done))
         return sorted(out)
 
+    def has_folder(self, path: str) -> bool:
+        return self._fs(path).exists(self._path(path))
+
     def location(self, layer: str, name: str) -> str | None:
         """Folder of the newest complete version, or None (one glob, no per-version calls)."""
         d = self.table_dir(layer, name)

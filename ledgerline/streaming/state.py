@@ -3,10 +3,12 @@
 Per-key state lives in Structured Streaming's state store (checkpointed with
 the query), not in a table and not on the driver:
 
-- ``status_counts``: the newest version of each order (``applyInPandasWithState``
-  keyed by order id) emits +1/-1 moves between statuses;
-- ``first_seen``: the first arrival of each review id, later versions ignored;
-- ``landing_monitor``: per landing, new versus already-known orders;
+- ``status_counts``: a streaming aggregate keeps the newest version of each order and
+  reports the orders that a micro-batch changed;
+- ``first_seen``: the first arrival of each review id, later versions ignored
+  (``applyInPandasWithState``);
+- ``landing_monitor``: per landing, new versus already-known orders, from a streaming
+  aggregate of each order's arrivals;
 - ``daily_new_orders``: a 2-day event-time watermark drops late rows, then
   built-in streaming dedup counts each order once.
 
@@ -20,10 +22,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerline.functions.ordering import nulls_last_key
 from ledgerline.functions.parsing import parse_timestamp
 from ledgerline.plans.layers import Lakehouse
 from ledgerline.session import ship_package
@@ -54,49 +57,25 @@ def _epoch_sink(lh: Lakehouse, name: str):
 
 def _read_sink(lh: Lakehouse, name: str, schema) -> DataFrame:
     path = _sink_dir(lh, name)
-    try:
-        return lh.spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not lh.store.has_folder(path):  # no micro-batch has run yet
         return lh.spark.createDataFrame([], schema)
+    return lh.spark.read.schema(schema).parquet(path)
 
 
 # -- current status counts ---------------------------------------------------------
-STATUS_STATE = "landed_at timestamp, order_status string"
-STATUS_DELTA = "order_status string, delta long"
-
-
-def _status_moves(columns: Sequence[str]):
-    others = [c for c in columns if c not in ("order_id", "landed_at")]
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = first_in_order(rows, "landed_at", True, others)
-        moves = []
-        if state.exists:
-            seen_at, seen_status = state.get
-            if best["landed_at"] <= pd.Timestamp(seen_at):
-                return
-            moves.append((seen_status, -1))
-        moves.append((best["order_status"], 1))
-        state.update((best["landed_at"].to_pydatetime(), best["order_status"]))
-        yield pd.DataFrame(moves, columns=["order_status", "delta"])
-
-    return track
-
-
 def status_counts(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
                   files_per_batch: int = 1, name: str = "order_status_counts",
                   state_partitions: int | None = None) -> DataFrame:
     """Orders per current status after every landing in ``folder`` has streamed in."""
-    ship_package(lh.spark)
     stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
-    moves = stream.groupBy("order_id").applyInPandasWithState(
-        _status_moves(stream.columns), STATUS_DELTA, STATUS_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(moves.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
-    deltas = _read_sink(lh, name, STATUS_DELTA)
-    return (deltas.groupBy("order_status").agg(F.sum("delta").alias("orders"))
-            .where(F.col("orders") != 0))
+    others = [c for c in stream.columns if c not in ("order_id", "landed_at")]
+    newest = F.struct(-F.unix_micros("landed_at"), nulls_last_key(others))
+    current = stream.groupBy("order_id").agg(F.min_by("order_status", newest).alias("order_status"))
+    run_available(current.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)),
+                  checkpoint, state_partitions)
+    reported = _read_sink(lh, name, f"order_id string, order_status string, {EPOCH} long")
+    last = reported.groupBy("order_id").agg(F.max_by("order_status", EPOCH).alias("order_status"))
+    return last.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 # -- first arrival per key -------------------------------------------------------------
@@ -129,40 +108,29 @@ def first_seen(lh: Lakehouse, folder: str, schema: str, key: str, checkpoint: st
 
 
 # -- per-landing monitor ---------------------------------------------------------------
-ORDER_SEEN = "order_id string, landed_at timestamp, landing_batch string, rows long, is_new boolean"
-
-
-def _known_orders():
-    def mark(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        counts = rows.groupby(["landed_at", "landing_batch"], sort=True, dropna=False).size()
-        out = []
-        known = state.exists
-        for (landed_at, landing_batch), n in counts.items():
-            out.append((key[0], landed_at, landing_batch, int(n), not known))
-            known = True
-        state.update((True,))
-        yield pd.DataFrame(out, columns=["order_id", "landed_at", "landing_batch", "rows", "is_new"])
-
-    return mark
+ARRIVALS = f"order_id string, rows long, first timestamp, landed_at timestamp, landing_batch string, {EPOCH} long"
 
 
 def landing_monitor(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
                     files_per_batch: int = 1,
                     name: str = "live_landing_monitor", landing: str = "live",
                     state_partitions: int | None = None) -> DataFrame:
-    """Per landing of ``landing``: rows, distinct orders, new and updated orders."""
-    ship_package(lh.spark)
-    stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch).select(
-        "order_id", "landed_at", "landing_batch")
-    marks = stream.groupBy("order_id").applyInPandasWithState(
-        _known_orders(), ORDER_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    run_available(marks.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
-    seen = _read_sink(lh, name, ORDER_SEEN)
-    per = seen.where(F.col("landing_batch") == F.lit(landing)).groupBy("landed_at").agg(
+    """Per landing of ``landing``: rows, distinct orders, new and updated orders.
+
+    Takes whole landings in order, ``files_per_batch`` being the files of one.
+    """
+    stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
+    seen = stream.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("first"), F.max("landed_at").alias("landed_at"),
+        F.max_by("landing_batch", "landed_at").alias("landing_batch"))
+    run_available(seen.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
+    # An order's row count grows from landing to landing; the difference came with the last one.
+    before = F.lag("rows", 1, 0).over(Window.partitionBy("order_id").orderBy(EPOCH))
+    arrived = _read_sink(lh, name, ARRIVALS).withColumn("rows", F.col("rows") - before)
+    return arrived.where(F.col("landing_batch") == F.lit(landing)).groupBy("landed_at").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_orders"),
-        F.count(F.when(F.col("is_new"), 1)).alias("new_orders"))
-    return per.withColumn("updated_orders", F.col("distinct_orders") - F.col("new_orders"))
+        F.count_if(F.col("first") == F.col("landed_at")).alias("new_orders"),
+        F.count_if(F.col("first") < F.col("landed_at")).alias("updated_orders"))
 
 
 # -- daily new orders under a watermark ------------------------------------------------
