@@ -34,30 +34,55 @@ def rounded(c: Column, digits: int) -> Column:
     return F.round(c, digits).cast(T.DoubleType())
 
 
+def _finite(c: Column | str) -> Column:
+    value = _col(c).cast(T.DoubleType())
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def exact_total(c: Column | str) -> Column:
+    """Unrounded sum of the non-NULL values as a double, the same whatever their order.
+
+    A group with an amount too large for the working precision is summed as doubles.
+    """
+    too_large = F.count_if(_finite(c).isNotNull() & as_exact(c).isNull())
+    return F.when(too_large > 0, F.sum(_finite(c))).otherwise(F.sum(as_exact(c)).cast(T.DoubleType()))
+
+
 def exact_sum(c: Column | str, digits: int) -> Column:
     """Sum of the non-NULL values, rounded; NULL when all are NULL.
 
     A group with an amount too large for the working precision is summed as doubles.
     """
-    value = _col(c).cast(T.DoubleType())
-    too_large = F.count_if((F.abs(value) < float("inf")) & as_exact(c).isNull())
-    return F.when(too_large > 0, F.sum(F.when(F.abs(value) < float("inf"), value))).otherwise(
-        rounded(F.sum(as_exact(c)), digits))
+    too_large = F.count_if(_finite(c).isNotNull() & as_exact(c).isNull())
+    return F.when(too_large > 0, F.sum(_finite(c))).otherwise(rounded(F.sum(as_exact(c)), digits))
+
 
+#: Sums of magnitudes up to here are divided exactly; larger ones as doubles.
+MOST_EXACT = 1e15
 
-def _mean(c: Column | str) -> Column:
-    """Mean to 8 places, so that thirds, cut off after 10, still add up to whole numbers."""
-    return F.round(F.avg(as_exact(c)), 8)
+
+def _mean_of(c: Column | str, total: Column, digits: int) -> Column:
+    return F.when(F.sum(F.abs(_finite(c))) < MOST_EXACT, _quotient(total, F.count(_finite(c)), digits)).otherwise(
+        F.round(F.avg(_finite(c)), digits))
 
 
 def exact_mean(c: Column | str, digits: int) -> Column:
-    """Mean of the non-NULL values, rounded; NULL when all are NULL."""
-    return rounded(_mean(c), digits)
+    """Mean of the non-NULL values, rounded once; NULL when all are NULL."""
+    return _mean_of(c, F.sum(as_exact(c)), digits)
+
+
+def exact_mean_score(c: Column | str, digits: int) -> Column:
+    """Like ``exact_mean``, for values that are themselves means of a few whole numbers.
+
+    Thirds and the like have no finite decimals; their sum is taken to 16 places and
+    rounded to 6, so that they add up to whole numbers again.
+    """
+    return _mean_of(c, F.round(F.sum(_col(c).try_cast(T.DecimalType(28, 16))), 6), digits)
 
 
 def exact_mean_int(c: Column | str) -> Column:
     """Mean rounded to a whole number, as int."""
-    return F.round(_mean(c), 0).cast(T.IntegerType())
+    return exact_mean(c, 0).cast(T.IntegerType())
 
 
 def _quotient(numerator: Column, denominator: Column, digits: int, times: int = 1) -> Column:

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.exact import (as_exact, exact_mean, exact_mean_int, exact_percent,
-                                        exact_sum)
+from ledgerline.functions.exact import (exact_mean, exact_mean_int, exact_mean_score, exact_percent,
+                                        exact_sum, exact_total)
 
 FACT_COLUMNS = (
     "order_id", "order_item_id", "customer_id", "product_id", "seller_id", "price",
@@ -46,11 +46,6 @@ FACT_INPUTS = {
 }
 
 
-def exact_total(c: str) -> Column:
-    """Unrounded exact sum as a double; the same value whatever the summation order."""
-    return F.sum(as_exact(c)).cast(T.DoubleType())
-
-
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: total paid, alphabetically last type, mean installments."""
     return payments.groupBy("order_id").agg(
@@ -121,7 +116,7 @@ def customer_metrics(fact: DataFrame) -> DataFrame:
         exact_sum("total_amount", 2).alias("total_spent"),
         exact_mean("total_amount", 2).alias("avg_order_value"),
         F.max("purchase_timestamp").alias("last_order_date"),
-        exact_mean("review_score", 1).alias("avg_review_score"),
+        exact_mean_score("review_score", 1).alias("avg_review_score"),
     )
 
 
@@ -130,7 +125,7 @@ def seller_performance(fact: DataFrame) -> DataFrame:
     return fact.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         exact_sum("price", 2).alias("total_revenue"),
-        exact_mean("review_score", 2).alias("avg_review_score"),
+        exact_mean_score("review_score", 2).alias("avg_review_score"),
         exact_percent(F.sum("on_time_flag"), F.count(F.lit(1)), 1).alias("on_time_delivery_rate"),
         exact_mean("delivery_days", 1).alias("avg_delivery_days"),
     )
@@ -142,7 +137,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_quantity"),
         exact_sum("price", 2).alias("total_sales"),
         exact_mean("price", 2).alias("avg_price"),
-        exact_mean("review_score", 2).alias("avg_review_score"),
+        exact_mean_score("review_score", 2).alias("avg_review_score"),
     )
 
 

@@ -79,3 +79,18 @@ def test_distance_is_null_without_coordinates(spark):
     km = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")))
           .collect()]
     assert 350 < km[0] < 360 and km[1] is None
+
+
+def test_means_are_rounded_once_and_large_amounts_count(spark):
+    from ledgerline.functions.exact import exact_mean, exact_mean_score, exact_total
+
+    # 2,000,001 lines whose mean is just below 0.005: one line more than a tie has.
+    lines = spark.range(2_000_001).select(F.when(F.col("id") < 10_000, 1.0).otherwise(0.0).alias("x"))
+    assert lines.agg(exact_mean("x", 2)).first()[0] == 0.0
+    assert lines.limit(2_000_000).where("x is not null").agg(exact_mean("x", 2)).first()[0] == 0.01
+    large = spark.createDataFrame([(1e18,), (5.0,), (None,)], "x double")
+    assert large.agg(exact_total("x")).first()[0] == 1e18 + 5
+    assert large.agg(exact_mean("x", 2)).first()[0] == (1e18 + 5) / 2
+    thirds = spark.createDataFrame([(10 / 3,)] * 3 + [(3.0,)], "x double")  # 13 / 4 = 3.25, a tie
+    assert thirds.agg(exact_mean_score("x", 1)).first()[0] == 3.3
+    assert spark.createDataFrame([(None,)], "x double").agg(exact_mean("x", 2)).first()[0] is None
