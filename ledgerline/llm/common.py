@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from ledgerline.session import new_run_root, ship_package
+from ledgerline.session import ship_package, stored
+
+__all__ = ["arrow_schema", "held_out", "ready", "steps", "stored", "text_bytes", "text_offsets", "trainable"]
 
 #: Text bytes that one vectorised step looks at; longer single texts form a step of their own.
 STEP_BYTES = 1 << 20
@@ -24,18 +26,6 @@ def ready(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back.
-
-    It is computed once, and an executor that is lost later costs nothing but
-    the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = new_run_root(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def steps(batches: Iterator[pa.RecordBatch], text: str = "text",
           most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each part holds about ``most`` bytes of text."""
