@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.exact import (MONEY, as_exact, exact_mean, exact_percent, exact_ratio,
                                         exact_sum, rounded)
 from ledgerline.functions.geo import haversine_km
+from ledgerline.functions.ordering import ascending, latest_per_key
 from ledgerline.functions.ranks import rows_below
 from ledgerline.operators.joins import join_small
 from ledgerline.session import stored
@@ -358,3 +359,76 @@ def category_demand_forecast(fact: DataFrame, products: DataFrame, first_week: d
     level = past.groupBy("category").agg((F.sum(weight) / (history * (history + 1) / 2)).alias("forecast_lines"))
     starts = F.array(*[F.lit(first_week + dt.timedelta(weeks=k)) for k in range(weeks)])
     return level.select("category", F.explode(starts).alias("week_start"), "forecast_lines")
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many persons buy again in each later month.
+
+    A person with several accounts counts once. Purchases without a time or a known customer are left out.
+    """
+    people = customers.select("customer_id", F.col("customer_unique_id").alias("person"))
+    active = orders.where(F.col("order_purchase_timestamp").isNotNull()).join(people, "customer_id").select(
+        "person", month_of("order_purchase_timestamp").alias("month")).distinct()
+    firsts = active.groupBy("person").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.join(firsts, active["person"].eqNullSafe(firsts["person"])).groupBy(
+        "cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_persons"))
+    size = F.first("active_persons").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_persons",
+        exact_percent(F.col("active_persons"), F.col("cohort_size"), 1).alias("retention_rate"))
+
+
+def current_payments(payments: DataFrame) -> DataFrame:
+    """The newest row per order and payment number, so that a payment sent again counts once."""
+    values = ["payment_type", "payment_installments", "payment_value"]
+    return latest_per_key(payments.select("order_id", "payment_sequential", *values, "landed_at"),
+                          ["order_id", "payment_sequential"])
+
+
+def payments_per_line(fact: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid for an order, per payment type, split over its lines by their amounts.
+
+    Parts are whole cents and add up to ``type_paid``: each is the step that the
+    rounded-down running share makes at its line. Lines of an order without any
+    amount weigh the same. Totals from 10^15 on are not split (NULL).
+    """
+    paid = current_payments(payments).groupBy("order_id", "payment_type").agg(
+        exact_sum("payment_value", 2).alias("type_paid")).where("type_paid is not null")
+    order = Window.partitionBy("order_id")
+    so_far = order.orderBy(*ascending(["order_item_id"])).rowsBetween(Window.unboundedPreceding, 0)
+    amount = F.coalesce(F.col("total_amount").try_cast("decimal(18,4)"), F.lit(0).cast("decimal(18,4)"))
+    lines = fact.select("order_id", "order_item_id", "product_id", "seller_id", amount.alias("amount"))
+    weight = F.when(F.sum("amount").over(order) == 0, F.lit(1).cast("decimal(18,4)")).otherwise(F.col("amount"))
+    lines = lines.withColumn("weight", weight).select(
+        "*", F.sum("weight").over(order).try_cast("decimal(20,4)").alias("whole"),
+        F.sum("weight").over(so_far).try_cast("decimal(20,4)").alias("until"))
+    cents = F.round(F.col("type_paid").try_cast("decimal(28,4)") * 100, 0).try_cast("decimal(17,0)")
+
+    def share(upto: Column) -> Column:
+        product = cents * (upto * F.signum("whole").cast("int")).try_cast("decimal(20,4)")
+        return F.call_function("div", product - F.pmod(product, F.abs("whole")), F.abs("whole"))
+
+    before = (F.col("until") - F.col("weight")).try_cast("decimal(20,4)")
+    return lines.join(paid, "order_id").select(
+        "order_id", "order_item_id", "product_id", "seller_id", "payment_type", "type_paid",
+        ((share(F.col("until")) - share(before)) / F.lit(100.0)).alias("paid_value"))
+
+
+def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
+                    reviews: DataFrame) -> DataFrame:
+    """One nested row per order, with its lines, current payments and reviews in order of their ids."""
+    def nested(rows: DataFrame, name: str, columns: tuple[str, ...]) -> DataFrame:
+        return rows.where("order_id is not null").groupBy("order_id").agg(
+            F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
+    parts = {
+        "lines": (items, ("order_item_id", "product_id", "seller_id", "price", "freight_value")),
+        "payments": (current_payments(payments), ("payment_sequential", "payment_type", "payment_installments", "payment_value")),
+        "reviews": (reviews, ("review_id", "review_score", "review_comment_title", "review_comment_message")),
+    }
+    out = join_small(orders, customers.select("customer_id", "customer_city", "customer_state"), "customer_id", "left")
+    for name, (rows, columns) in parts.items():
+        out = out.join(nested(rows, name, columns), "order_id", "left")
+    return out.select("order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "customer_id",
+                      "customer_city", "customer_state", *[F.coalesce(name, F.array()).alias(name) for name in parts])

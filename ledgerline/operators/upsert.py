@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.ordering import latest_per_key
+from ledgerline.functions.ordering import first_per_key, latest_per_key, version_order
 from ledgerline.operators.rules import apply_rules
 from ledgerline.spec import TableSpec
 
@@ -81,3 +81,17 @@ def matched_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     t = target.select(*keys).alias("t")
     c = changes.alias("c")
     return c.join(t, _key_match(c, t, keys), "left_semi")
+
+
+def apply_feed(known: DataFrame | None, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """The deciding change of each key after one more delivery of upserts and deletes.
+
+    Both tables hold changes with a boolean ``deleted``. The latest ``sequence`` decides,
+    whenever it arrives; at equal ones a delete, then the row first by its other columns.
+    Deletes stay, so an older upsert that arrives later cannot bring a row back, and
+    applying a delivery twice, or several in any order, gives the same rows.
+    """
+    rows = changes if known is None else known.unionByName(changes)
+    others = [c for c in rows.columns if c != "deleted"]
+    newest, *ties = version_order(others, keys, sequence)
+    return first_per_key(rows, keys, [newest, F.col("deleted").desc(), *ties])

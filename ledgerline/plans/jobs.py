@@ -571,3 +571,24 @@ def review_text_length_by_score(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Expected lines per category and week from 6 August 2018 on."""
     return reports.category_demand_forecast(*_fact_and(spark, raw_dir, "products"), dt.date(2018, 8, 6))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return reports.customer_cohort_retention(v.silver("orders"), v.silver("customers"))
+
+
+def payments_per_line(spark: SparkSession, raw_dir: str) -> DataFrame:
+    v = views(spark, raw_dir)
+    return reports.payments_per_line(v.fact, v.silver("order_payments"))
+
+
+def order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders as nested documents, written as JSON lines and read back."""
+    v = views(spark, raw_dir)
+    tables = ("orders", "customers", "order_items", "order_payments", "order_reviews")
+    documents = reports.order_documents(*[v.silver(name) for name in tables])
+    path = new_run_root(spark, "order-documents")
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    documents.write.options(**times).json(path)
+    return spark.read.schema(documents.schema).options(**times).json(path)

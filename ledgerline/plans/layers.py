@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import marts as gold_ops
 from ledgerline.operators.refine import refine
-from ledgerline.operators.upsert import change_set, live_rows, matched_keys, replace_keys, stamp
+from ledgerline.operators.rules import apply_rules
+from ledgerline.operators.upsert import apply_feed, change_set, live_rows, matched_keys, replace_keys, stamp
 from ledgerline.plans import commerce
 from ledgerline.session import concurrently, stored
-from ledgerline.sources.bronze import BRONZE, LOAD, BronzeLoader, LoadResult, utc_now
+from ledgerline.sources.bronze import BRONZE, LOAD, BronzeLoader, LoadResult, utc_now, with_audit
 from ledgerline.sources.storage import TableNotFound, TableStore
 from ledgerline.spec import TableSpec
 
@@ -130,6 +131,18 @@ class Lakehouse:
         merged = stored(merged.hint("rebalance", BUCKET), "merged-buckets")
         return self.store.replace_partitions(merged.hint("rebalance", BUCKET), SILVER, spec.name, (BUCKET,))
 
+    def apply_feed(self, spec: TableSpec, delivery: DataFrame) -> None:
+        """Bring a silver table in step with a delivery of raw changes, marked ``deleted`` or not.
+
+        Deliveries may come in any order and more than once (``operators.upsert.apply_feed``);
+        what decided each key so far is kept beside the table, as ``<name>_changes``.
+        """
+        log = f"{spec.name}_changes"
+        changes = apply_rules(with_audit(delivery, spec, self.clock()), spec.rules)
+        known = self.store.read(SILVER, log) if self.store.exists(SILVER, log) else None
+        self.store.replace(apply_feed(known, changes, spec.merge_keys, spec.sequence), SILVER, log)
+        self.write_silver(self.store.read(SILVER, log).where(~F.col("deleted")).drop("deleted"), spec)
+
     def lookup(self, name: str) -> DataFrame:
         """A lookup table: its silver version, or bronze when silver does not exist yet."""
         if self.store.exists(SILVER, name):

@@ -681,6 +681,26 @@ EVOLVED_COLUMN_REFRESH_SQL = (
     "ON o.order_id = f.order_id GROUP BY 1")
 
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS MATERIALIZED (
+  SELECT DISTINCT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp) AS m
+  FROM ({SILVER_ORDERS_SQL}) JOIN ({SILVER_CUSTOMERS_SQL}) USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL),
+f AS (SELECT person, min(m) AS first FROM a GROUP BY person),
+n AS (SELECT first, count(*) AS persons FROM f GROUP BY first)
+SELECT CAST(first AS DATE) AS cohort_month, CAST(date_diff('month', first, m) AS INTEGER) AS months_since,
+       any_value(persons) AS cohort_size, count(*) AS active_persons,
+       floor((2000 * count(*) + any_value(persons)) / (2 * any_value(persons))) / 10 AS retention_rate
+FROM a JOIN f USING (person) JOIN n USING (first) GROUP BY first, m
+"""
+
+STREAMING_COMPLETE_ORDERS_SQL = """
+SELECT order_id, order_landed_at, item_landed_at, payment_landed_at,
+       greatest(order_landed_at, item_landed_at, payment_landed_at) AS complete_at
+FROM (SELECT order_id, min(landed_at) AS order_landed_at FROM raw_orders GROUP BY order_id)
+JOIN (SELECT order_id, min(landed_at) AS item_landed_at FROM raw_order_items GROUP BY order_id) USING (order_id)
+JOIN (SELECT order_id, min(landed_at) AS payment_landed_at FROM raw_order_payments GROUP BY order_id) USING (order_id)
+"""
+
 BY_QUERY = {
     "withdraw_landing": WITHDRAW_LANDING_SQL,
     "erase_persons": ERASE_PERSONS_SQL,
@@ -732,6 +752,8 @@ BY_QUERY = {
     "streaming_review_first_seen": STREAMING_REVIEW_FIRST_SEEN_SQL,
     "live_landing_monitor": LIVE_LANDING_MONITOR_SQL,
     "streaming_daily_new_orders": STREAMING_DAILY_NEW_ORDERS_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "streaming_complete_orders": STREAMING_COMPLETE_ORDERS_SQL,
     "streaming_silver_upsert": UPSERT_ORDERS_SQL,
     "incremental_file_ingest": BRONZE_ORDER_ITEMS_SQL,
     "live_change_set": LIVE_CHANGE_SET_SQL,

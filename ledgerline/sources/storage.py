@@ -117,6 +117,18 @@ class TableStore:
         found = self._fs(path).globStatus(self._path(f"{path}/{column}=*")) if path else None
         return [st.getPath().getName().split("=", 1)[1] for st in found or []]
 
+    def names(self, pattern: str) -> list[str]:
+        """Names of the files and folders that match a path pattern."""
+        return [st.getPath().getName() for st in self._fs(pattern).globStatus(self._path(pattern)) or []]
+
+    def put_text(self, path: str, text: str) -> None:
+        """Write a small text file, in place of any there."""
+        stream = self._fs(path).create(self._path(path), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def text(self, path: str) -> str:
         """Contents of a small text file."""
         stream = self._fs(path).open(self._path(path))
@@ -142,12 +154,7 @@ class TableStore:
         schema = with_new_columns(old[0] if old else T.StructType(), incoming)
         if old and old[0] == schema:
             return
-        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
-        stream = self._fs(path).create(self._path(f"{path}/{SCHEMA_FILE}"), True)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self.put_text(f"{path}/{SCHEMA_FILE}", json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)}))
         self._layouts[path] = schema, tuple(partition_by)
         self._registered = {k: v for k, v in self._registered.items() if v != path}
 

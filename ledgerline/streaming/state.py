@@ -10,7 +10,9 @@ the query), not in a table and not on the driver:
 - ``landing_monitor``: per landing, new versus already-known orders, from a streaming
   aggregate of each order's arrivals;
 - ``daily_new_orders``: a 2-day event-time watermark drops late rows, then
-  built-in streaming dedup counts each order once.
+  built-in streaming dedup counts each order once;
+- ``complete_orders``: waits, without a time limit, until every part of an order has
+  arrived on its own stream, and then reports the order once.
 
 Results are written per micro-batch into a partition keyed by the batch id,
 so a replayed batch overwrites its own partition instead of counting twice;
@@ -19,7 +21,8 @@ the final figures are a small aggregate over those partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -157,3 +160,48 @@ def daily_new_orders(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
     run_available(events.writeStream.foreachBatch(count), checkpoint, state_partitions)
     per_batch = _read_sink(lh, name, DAILY)
     return per_batch.groupBy("purchase_date").agg(F.sum("new_orders").alias("new_orders"))
+
+
+# -- orders whose parts have all arrived -------------------------------------------------
+#: Arrival time of a part that is still missing, in microseconds.
+MISSING = 2**63 - 1
+
+
+def _completion(parts: Sequence[str]):
+    def note(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = list(state.get) if state.exists else [MISSING] * len(parts)
+        if MISSING not in arrived:
+            return
+        for rows in batches:
+            arrived = [min(a, int(b)) for a, b in zip(arrived, rows[list(parts)].to_numpy().min(axis=0))]
+        state.update(tuple(arrived))
+        if MISSING not in arrived:
+            yield pd.DataFrame([(*key, *arrived)], columns=["order_id", *parts])
+
+    return note
+
+
+def complete_orders(lh: Lakehouse, folders: Mapping[str, str], checkpoint: str, name: str = "complete_orders",
+                    files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+    """Orders of which every part has arrived, each reported in the micro-batch that completes it.
+
+    ``folders`` names the parts and where their landing files arrive. Returns order_id, the
+    first arrival of each part as ``<part>_landed_at``, and ``complete_at``, the latest of
+    these. Parts may come in any order and any time apart; what comes later changes nothing.
+    Rows without an order_id or a landing time belong to no order.
+    """
+    ship_package(lh.spark)
+    parts = list(folders)
+
+    def arrivals(part: str) -> DataFrame:
+        rows = landing_stream(lh.spark, folders[part], "order_id string, landed_at timestamp",
+                              files_per_batch=files_per_batch).where("order_id is not null and landed_at is not null")
+        return rows.select("order_id", *[(F.unix_micros("landed_at") if p == part else F.lit(MISSING)).alias(p) for p in parts])
+
+    longs = ", ".join(f"{p} long" for p in parts)
+    complete = reduce(DataFrame.unionByName, map(arrivals, parts)).groupBy("order_id").applyInPandasWithState(
+        _completion(parts), f"order_id string, {longs}", longs, "append", GroupStateTimeout.NoTimeout)
+    run_available(complete.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
+    return _read_sink(lh, name, f"order_id string, {longs}").select(
+        "order_id", *[F.timestamp_micros(p).alias(f"{p}_landed_at") for p in parts],
+        F.timestamp_micros(F.greatest(*parts)).alias("complete_at"))
