@@ -56,7 +56,11 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class Parser:
-    """Suffix automata of the references as dense transition tables."""
+    """Suffix automata of the references as dense transition tables.
+
+    Each reference is cut to 40,000 letters, and all together to ``most_chars``,
+    shared evenly, to bound the memory of the tables: many languages get less each.
+    """
 
     def __init__(self, texts: tuple[tuple[str, str], ...], most_chars: int = 240_000) -> None:
         self.langs = [lang for lang, _ in texts]

@@ -128,9 +128,15 @@ def write_changed_shards(docs: DataFrame, plan: DataFrame, path: str) -> list[in
     """
     moved = plan.where("origin != shard")
     changed = sorted(r[0] for r in moved.select(F.explode(F.array("origin", "shard"))).distinct().collect())
-    place = plan.where(F.col("shard").isin(changed)).select(
-        F.col("doc_id").alias("_doc"), F.col("text_crc32").alias("_crc"), "shard").distinct()
+    # Rows that repeat a document are numbered, so that each takes one of their places; the
+    # order is fixed, so that a repeated task numbers them alike.
+    copies = Window.partitionBy("_doc", "_crc")
+    place = plan.select(F.col("doc_id").alias("_doc"), F.col("text_crc32").alias("_crc"), "shard").withColumn(
+        "_copy", F.row_number().over(copies.orderBy("shard")))
     crc = F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")))
-    (docs.drop("shard").join(place, F.col("doc_id").eqNullSafe(F.col("_doc")) & (crc == F.col("_crc"))).drop("_doc", "_crc")
+    rows = docs.drop("shard").withColumns({"_doc": F.col("doc_id"), "_crc": crc}).withColumn(
+        "_copy", F.row_number().over(copies.orderBy(F.xxhash64(*docs.columns))))
+    same = [rows[c].eqNullSafe(place[c]) for c in ("_doc", "_crc", "_copy")]
+    (rows.join(place.where(F.col("shard").isin(changed)), same).select(*docs.drop("shard").columns, "shard")
      .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
     return changed
