@@ -135,7 +135,7 @@ def write_changed_shards(docs: DataFrame, plan: DataFrame, path: str) -> list[in
         "_copy", F.row_number().over(copies.orderBy("shard")))
     crc = F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")))
     rows = docs.drop("shard").withColumns({"_doc": F.col("doc_id"), "_crc": crc}).withColumn(
-        "_copy", F.row_number().over(copies.orderBy(F.xxhash64(*docs.columns))))
+        "_copy", F.row_number().over(copies.orderBy(F.xxhash64(*docs.drop("shard").columns))))
     same = [rows[c].eqNullSafe(place[c]) for c in ("_doc", "_crc", "_copy")]
     (rows.join(place.where(F.col("shard").isin(changed)), same).select(*docs.drop("shard").columns, "shard")
      .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
