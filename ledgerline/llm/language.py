@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,31 @@ UNKNOWN = "und"
 BLOCK = 256
 
 
-def references(docs: DataFrame, rows_per_language: int = 150, chars_per_row: int = 1_000) -> tuple[tuple[str, str], ...]:
+def references(docs: DataFrame, rows_per_language: int = 150, passages: int = 40,
+               passage_chars: int = 1_000) -> tuple[tuple[str, str], ...]:
     """Reference text of each language, from a bounded sample of labelled training rows.
 
-    At most ``rows_per_language`` rows of each language are taken, by a hash of
-    their ids, and at most ``chars_per_row`` characters of each, from its first
-    letter on. Texts without a letter say nothing about a language and are left out.
+    At most ``rows_per_language`` documents of each language are drawn by a hash of their
+    ids. Their whole texts are cut into passages of ``passage_chars`` characters, of which
+    up to ``passages`` are drawn by hash, one of every document before a second of any.
+    The budget of a language does not depend on how many others there are. Passages
+    without a letter say nothing about a language and are left out.
     """
     rows = docs.where(trainable() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(f"place <= {rows_per_language}")
-    sample = rows.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
-    found: dict[str, dict[int, str]] = {}
-    start = F.regexp_replace("text", r"^\P{L}++", "")
-    for lang, doc, text in sample.select("lang", "doc_id", F.substring(start, 1, chars_per_row)).collect():
-        found.setdefault(lang, {}).setdefault(doc, text)
-    return tuple((lang, "\n".join(found[lang][d] for d in sorted(found[lang]))) for lang in sorted(found))
+    ids = rows.select("lang", "doc_id").distinct().withColumn("place", F.row_number().over(order))
+    ids = F.broadcast(ids.where(f"place <= {rows_per_language}").drop("place"))
+    sample = rows.join(ids, ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+    parts = F.regexp_extract_all("text", F.lit(f"(?s)(.{{1,{passage_chars}}})"), F.lit(1))
+    cut = sample.select("lang", "doc_id", F.posexplode(parts).alias("at", "passage")).where(F.col("passage").rlike(r"\p{L}"))
+    mark = F.xxhash64("doc_id", "at")
+    turn = F.row_number().over(Window.partitionBy("lang", "doc_id").orderBy(mark, "at"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", mark, "doc_id", "at"))
+    drawn = cut.withColumn("turn", turn).withColumn("place", place).where(f"place <= {passages}")
+    found: dict[str, list[str]] = {}
+    for lang, _, _, passage in sorted(drawn.select("lang", "doc_id", "at", "passage").collect()):
+        found.setdefault(lang, []).append(passage)
+    return tuple((lang, "\n".join(own)) for lang, own in found.items())
 
 
 @lru_cache(maxsize=1)
@@ -55,26 +65,15 @@ def _code_points(text: str) -> np.ndarray:
     return codes[(codes != 0) | np.concatenate([[True], codes[:-1] != 0])] if len(codes) else codes
 
 
-class Parser:
-    """Suffix automata of the references as dense transition tables.
+class Automaton:
+    """Suffix automaton of a reference: its states are the runs that occur in it.
 
-    Each reference is cut to 40,000 letters, and all together to ``most_chars``,
-    shared evenly, to bound the memory of the tables: many languages get less each.
+    The edges of all states share one table. An edge lies at its state's base plus its
+    class and names its state, so memory grows with the reference alone, however many
+    characters the languages use.
     """
 
-    def __init__(self, texts: tuple[tuple[str, str], ...], most_chars: int = 240_000) -> None:
-        self.langs = [lang for lang, _ in texts]
-        runs = [_code_points(text)[: min(40_000, most_chars // len(texts))] for _, text in texts]
-        alphabet = np.unique(np.concatenate([[0], *runs]))
-        #: Classes: the references' characters, then any other letter, then padding.
-        self.classes = np.full(0x110000, len(alphabet), np.int32)
-        self.classes[alphabet] = np.arange(len(alphabet))
-        self.pad, self.width = len(alphabet) + 1, len(alphabet) + 2
-        self.tables = [self._automaton(self.classes[run].tolist()) for run in runs]
-        self.bits = np.array([np.log2(len(run) + 2) for run in runs])
-
-    def _automaton(self, run: list[int]) -> np.ndarray:
-        """Next state by state and class, flattened; -1 where the run ends."""
+    def __init__(self, run: list[int], width: int) -> None:
         following: list[dict[int, int]] = [{}]
         link, longest, last = [-1], [0], 0
         for c in run:
@@ -100,11 +99,48 @@ class Parser:
                         at = link[at]
                     link[to] = link[new] = copy
             last = new
-        table = np.full((len(following), self.width), -1, np.int32)
-        for state, out in enumerate(following):
-            table[state, list(out)] = list(out.values())
-        table[:, self.pad] = np.arange(len(following))
-        return table.ravel()
+        self._lay_out(following, width)
+
+    def _lay_out(self, following: list[dict[int, int]], width: int) -> None:
+        """Find a base for every state at which its edges meet no others."""
+        edges = np.array([len(out) for out in following])
+        size = 2 * int(edges.sum()) + 2 * width
+        self.base = np.zeros(len(following), np.int32)
+        self.state, self.to = np.full(size + width, -1, np.int32), np.full(size + width, -1, np.int32)
+        draw = Random(0)
+        for state in np.argsort(-edges, kind="stable")[: int((edges > 1).sum())].tolist():
+            classes = np.fromiter(following[state], np.int64)
+            base = draw.randrange(size - width)
+            while (self.state[base + classes] >= 0).any():
+                base = draw.randrange(size - width)
+            self.base[state] = base
+            self.state[base + classes] = state
+            self.to[base + classes] = list(following[state].values())
+        single = np.flatnonzero(edges == 1)  # these fit anywhere
+        free = width + np.flatnonzero(self.state[width:size] < 0)[: len(single)]
+        self.base[single] = free - np.array([next(iter(following[s])) for s in single.tolist()], np.int64)
+        self.state[free] = single
+        self.to[free] = [next(iter(following[s].values())) for s in single.tolist()]
+
+    def follow(self, state: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Next state of each state by its class; -1 where the run ends."""
+        at = self.base[state] + classes
+        return np.where(self.state[at] == state, self.to[at], -1)
+
+
+class Parser:
+    """Parses texts by the references of all languages."""
+
+    def __init__(self, texts: tuple[tuple[str, str], ...]) -> None:
+        self.langs = [lang for lang, _ in texts]
+        runs = [_code_points(text) for _, text in texts]
+        alphabet = np.unique(np.concatenate([[0], *runs]))
+        #: Classes: the references' characters, then any other letter, then padding.
+        self.classes = np.full(0x110000, len(alphabet), np.int32)
+        self.classes[alphabet] = np.arange(len(alphabet))
+        self.pad = len(alphabet) + 1
+        self.automata = [Automaton(self.classes[run].tolist(), self.pad + 1) for run in runs]
+        self.bits = np.array([np.log2(len(run) + 2) for run in runs])
 
     def parse(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text.
@@ -121,8 +157,8 @@ class Parser:
             at += int(size) * BLOCK
         columns, owner = np.ascontiguousarray(blocks.T), np.repeat(np.arange(len(texts)), sizes)
         cost = np.zeros((len(texts), len(self.langs)))
-        for k, table in enumerate(self.tables):
-            phrases, lacking = (np.bincount(owner, n, len(texts)) for n in self._phrases(table, columns))
+        for k, automaton in enumerate(self.automata):
+            phrases, lacking = (np.bincount(owner, n, len(texts)) for n in self._phrases(automaton, columns))
             cost[:, k] = self.bits[k] * (1 + phrases) + self.bits.max() * lacking
         out = []
         for run, own in zip(runs, cost):
@@ -133,16 +169,17 @@ class Parser:
             out.append((self.langs[best], float(own[rest[0]] / (own[best] + own[rest[0]])) if rest else 1.0))
         return out
 
-    def _phrases(self, table: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _phrases(self, automaton: Automaton, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrases begun within each block, and characters there that the reference lacks."""
         state, count, lacking = (np.zeros(columns.shape[1], np.int32) for _ in range(3))
         for classes in columns:
-            state = table[state * self.width + classes]
-            ended = np.flatnonzero(state < 0)
-            first = table[classes[ended]]
+            after = automaton.follow(state, classes)
+            ended = np.flatnonzero((after < 0) & (classes != self.pad))
+            first = automaton.follow(np.zeros(len(ended), np.int32), classes[ended])
             count[ended] += first >= 0
             lacking[ended] += first < 0
-            state[ended] = np.maximum(first, 0)
+            after[ended] = np.maximum(first, 0)
+            state = np.maximum(after, 0)  # only padding follows a padded place
         return count, lacking
 
 

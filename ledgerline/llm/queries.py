@@ -19,9 +19,10 @@ from ledgerline.llm.language import identify_language
 from ledgerline.llm.minhash import near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.piece_codec import round_trip_digests
-from ledgerline.llm.resharding import reshard
+from ledgerline.llm.resharding import rewrite_shards
 from ledgerline.llm.substring_dedup import repeated_passage_digests
 from ledgerline.llm.toxicity import toxicity_report
+from ledgerline.session import new_run_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,10 +41,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in one of 24 shards of nearly equal bytes, reached with few moves."""
-    placed = reshard(_table(spark, folder, "documents"))
+    """Write the documents into 24 shards of nearly equal bytes, with few moves; every row's place there."""
+    placed = rewrite_shards(_table(spark, folder, "documents"), new_run_root(spark, "document-shards"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "origin")
+                         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,22 +121,52 @@ def _with_slots(rows: DataFrame) -> DataFrame:
         "doc_id", "size", "text_crc32", "origin", "shard", (F.col("_first") + F.col("_place") - 1).alias("slot"))
 
 
+def _free_name(name: str, taken: list[str]) -> str:
+    """``name`` with as many ``old_`` before it as it takes to clash with nothing."""
+    while name.lower() in (t.lower() for t in taken):
+        name = f"old_{name}"
+    return name
+
+
 def write_changed_shards(docs: DataFrame, plan: DataFrame, path: str) -> list[int]:
     """Write the documents of every shard that gains or loses some to ``path``/shard=N.
 
-    Returns the numbers of those shards; the files of all others stay as they are.
+    Each row keeps its columns and gets ``slot``, its place in the shard; columns of
+    ``docs`` named shard or slot are written as old_shard and old_slot. Returns the
+    numbers of those shards; the files of all others stay as they are.
     """
+    for name in ("shard", "slot"):
+        if name in [c.lower() for c in docs.columns]:
+            docs = docs.withColumnRenamed(name, _free_name(name, [*docs.columns, "shard", "slot"]))
     moved = plan.where("origin != shard")
     changed = sorted(r[0] for r in moved.select(F.explode(F.array("origin", "shard"))).distinct().collect())
-    # Rows that repeat a document are numbered, so that each takes one of their places; the
-    # order is fixed, so that a repeated task numbers them alike.
-    copies = Window.partitionBy("_doc", "_crc")
-    place = plan.select(F.col("doc_id").alias("_doc"), F.col("text_crc32").alias("_crc"), "shard").withColumn(
-        "_copy", F.row_number().over(copies.orderBy("shard")))
+    place = plan.select(F.col("doc_id").alias("_doc"), F.col("text_crc32").alias("_crc"), "shard", "slot")
     crc = F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")))
-    rows = docs.drop("shard").withColumns({"_doc": F.col("doc_id"), "_crc": crc}).withColumn(
-        "_copy", F.row_number().over(copies.orderBy(F.xxhash64(*docs.drop("shard").columns))))
-    same = [rows[c].eqNullSafe(place[c]) for c in ("_doc", "_crc", "_copy")]
-    (rows.join(place.where(F.col("shard").isin(changed)), same).select(*docs.drop("shard").columns, "shard")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_doc"), crc.alias("_crc"))
+    keys = ["_doc", "_crc"]
+    if not place.groupBy(*keys).count().where("count > 1").isEmpty():
+        # Rows that repeat a document are numbered, so that each takes one of their places; the
+        # order is fixed, so that a repeated task numbers them alike.
+        copies = Window.partitionBy(*keys)
+        place = place.withColumn("_copy", F.row_number().over(copies.orderBy("shard", "slot")))
+        rows = rows.withColumn("_copy", F.row_number().over(copies.orderBy(F.xxhash64("_row"))))
+        keys = [*keys, "_copy"]
+    same = [rows[c].eqNullSafe(place[c]) for c in keys]
+    (rows.join(place.where(F.col("shard").isin(changed)), same).select("_row.*", "slot", "shard")
      .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
     return changed
+
+
+def rewrite_shards(docs: DataFrame, path: str, shards: int = SHARDS, now: str = "source") -> DataFrame:
+    """Even out the shards of ``docs`` and write those that change to ``path``.
+
+    Returns doc_id, size, text_crc32, shard and slot of every row: read back from the
+    written files, and from the plan for shards that stay as they are.
+    """
+    plan = reshard(docs, shards, now)
+    changed = write_changed_shards(docs, plan, path)
+    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    files = docs.sparkSession.read.schema(docs.select("doc_id", "text").schema.add("slot", "long").add("shard", "integer")).parquet(path)
+    written = files.select("doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
+                           F.crc32(text).alias("text_crc32"), "shard", "slot")
+    return written.unionByName(plan.where(~F.col("shard").isin(changed)).select(*written.columns))
