@@ -153,7 +153,7 @@ def write_changed_shards(docs: DataFrame, plan: DataFrame, path: str) -> list[in
         keys = [*keys, "_copy"]
     same = [rows[c].eqNullSafe(place[c]) for c in keys]
     (rows.join(place.where(F.col("shard").isin(changed)), same).select("_row.*", "slot", "shard")
-     .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
+     .hint("rebalance", "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path))
     return changed
 
 
