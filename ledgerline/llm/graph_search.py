@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import ready, stored
 from ledgerline.llm.embedding_dedup import usable
 
-#: Vectors of a shard, neighbours of a vector, width of the beam, and how much nearer is clearly nearer.
-SHARD, DEGREE, BEAM, SLACK = 4_000, 24, 48, 1.2
-#: Queries that walk a shard's graph at once.
-QUERIES = 10_000
+#: Neighbours of a vector, width of the beam, and how much nearer is clearly nearer.
+DEGREE, BEAM, SLACK = 24, 48, 1.2
+#: Vectors of a table that has one shard, and the most that a shard may hold in a task's memory.
+ONE_SHARD, MOST = 300, 100_000
+#: Queries that one task walks through a shard's graph; each such block of queries gets its own copy of the index.
+QUERIES = 50_000
 
 
 class Graph:
@@ -123,6 +125,16 @@ def _connect(graph: Graph) -> None:
         graph.starts = np.append(graph.starts, front)
 
 
+def shard_count(vectors: int) -> int:
+    """Shards for so many vectors: four times the vectors make twice the shards.
+
+    Every query walks every shard, and a walk hardly gets longer as a shard grows, so
+    larger shards keep the number of walks down. Beyond ``MOST`` vectors a shard, their
+    number grows with the table.
+    """
+    return max(1, round((vectors / ONE_SHARD) ** 0.5), -(-vectors // MOST))
+
+
 def build_index(vectors: DataFrame) -> DataFrame:
     """Graphs over all usable vectors: shard, vec_id, embedding, node, edges, start.
 
@@ -130,7 +142,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
     """
     ready(vectors.sparkSession)
     own = stored(usable(vectors), "vectors")
-    shards = max(1, round(own.count() / SHARD))
+    shards = shard_count(own.count())
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
         x, node = np.unique(np.array(rows["embedding"].tolist()), axis=0, return_inverse=True)

@@ -52,6 +52,12 @@ def test_nearest_vectors_have_high_recall(spark, vectors):
     assert hits >= 0.95 * 10 * (ids % 100 == 0).sum()
 
 
+def test_shards_grow_more_slowly_than_the_table():
+    few, many = graph_search.shard_count(50_000), graph_search.shard_count(5_000_000)
+    assert graph_search.shard_count(0) == 1 and 9 * few < many < 11 * few
+    assert 10**10 / graph_search.shard_count(10**10) <= graph_search.MOST
+
+
 def test_few_and_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0], 0), (5, [3.0, 4.0], 0)], SCHEMA)
     assert [tuple(r) for r in graph_search.nearest(graph_search.build_index(two), two.where("vec_id = 0")).collect()] == [
