@@ -5,8 +5,8 @@ the query), not in a table and not on the driver:
 
 - ``status_counts``: a streaming aggregate keeps the newest version of each order and
   reports the orders that a micro-batch changed;
-- ``first_seen``: the first arrival of each review id, later versions ignored
-  (``applyInPandasWithState``);
+- ``first_seen``: the first arrival of each review id, later versions ignored, from a
+  streaming aggregate;
 - ``landing_monitor``: per landing, new versus already-known orders, from a streaming
   aggregate of each order's arrivals;
 - ``daily_new_orders``: a 2-day event-time watermark drops late rows, then
@@ -39,12 +39,21 @@ MONITOR = "monitor"
 EPOCH = "epoch"
 
 
-def first_in_order(pdf: pd.DataFrame, sequence: str, newest: bool,
-                   others: Sequence[str]) -> pd.Series:
-    """The row first by ``sequence`` (newest or oldest), then ``others`` ascending, NULLs last."""
-    ordered = pdf.sort_values([sequence, *others], ascending=[not newest] + [True] * len(others),
-                              na_position="last", kind="mergesort")
-    return ordered.iloc[0]
+#: When a row's micro-batch began. ``current_timestamp()`` is one value per micro-batch, kept in the
+#: checkpoint, so a replayed micro-batch has the same one and reports the same rows.
+ARRIVED = "arrived_at"
+
+#: Bytes of landing files per state partition.
+STATE_BYTES = 64 << 20
+
+
+def state_partitions_for(lh: Lakehouse, *folders: str) -> int:
+    """State partitions for a stream, by the files that wait at its first start.
+
+    Their number stays for the life of a stream; give ``state_partitions`` to one that
+    starts with few files and will see many.
+    """
+    return 1 + sum(lh.store.folder_bytes(f) for f in folders) // STATE_BYTES
 
 
 def _sink_dir(lh: Lakehouse, name: str) -> str:
@@ -82,32 +91,26 @@ def status_counts(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
 
 
 # -- first arrival per key -------------------------------------------------------------
-def _first_arrival(columns: Sequence[str], key: str):
-    others = [c for c in columns if c not in (key, "landed_at")]
-
-    def pick(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = first_in_order(rows, "landed_at", False, others)
-        state.update((True,))
-        yield pd.DataFrame([best[list(columns)].to_dict()])[list(columns)]
-
-    return pick
-
-
 def first_seen(lh: Lakehouse, folder: str, schema: str, key: str, checkpoint: str,
                name: str = "first_seen", files_per_batch: int = 1,
                state_partitions: int | None = None) -> DataFrame:
-    """One row per ``key``: its first arrival; later versions and repeats are ignored."""
-    ship_package(lh.spark)
+    """One row per ``key``: its first arrival; later versions and repeats are ignored.
+
+    Of several rows that arrive together, the one with the earliest ``landed_at`` counts,
+    then the one first in ascending order of the other columns, NULLs last.
+    """
     stream = landing_stream(lh.spark, folder, schema, files_per_batch=files_per_batch)
-    out_schema = stream.schema
-    firsts = stream.groupBy(key).applyInPandasWithState(
-        _first_arrival(stream.columns, key), out_schema, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(firsts.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
-    return _read_sink(lh, name, out_schema).drop(EPOCH)
+    others = [c for c in stream.columns if c not in (key, "landed_at")]
+    # A struct compares field by field, so the smallest one is the first arrival, row and all.
+    order = [F.col(ARRIVED), F.col("landed_at")]
+    for c in others:
+        order += [F.col(c).isNull().alias(f"{c}__missing"), F.col(c)]
+    firsts = stream.withColumn(ARRIVED, F.current_timestamp()).groupBy(key).agg(F.min(F.struct(*order)).alias("first"))
+    new = firsts.where(F.col(f"first.{ARRIVED}") == F.current_timestamp()).select(
+        *[F.col(c) if c == key else F.col(f"first.{c}").alias(c) for c in stream.columns])
+    run_available(new.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)), checkpoint,
+                  state_partitions or state_partitions_for(lh, folder))
+    return _read_sink(lh, name, stream.schema).drop(EPOCH)
 
 
 # -- per-landing monitor ---------------------------------------------------------------
