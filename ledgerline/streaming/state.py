@@ -21,18 +21,15 @@ the final figures are a small aggregate over those partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.ordering import nulls_last_key
 from ledgerline.functions.parsing import parse_timestamp
 from ledgerline.plans.layers import Lakehouse
-from ledgerline.session import ship_package
 from ledgerline.streaming.sources import landing_stream, run_available
 
 MONITOR = "monitor"
@@ -166,24 +163,6 @@ def daily_new_orders(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
 
 
 # -- orders whose parts have all arrived -------------------------------------------------
-#: Arrival time of a part that is still missing, in microseconds.
-MISSING = 2**63 - 1
-
-
-def _completion(parts: Sequence[str]):
-    def note(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = list(state.get) if state.exists else [MISSING] * len(parts)
-        if MISSING not in arrived:
-            return
-        for rows in batches:
-            arrived = [min(a, int(b)) for a, b in zip(arrived, rows[list(parts)].to_numpy().min(axis=0))]
-        state.update(tuple(arrived))
-        if MISSING not in arrived:
-            yield pd.DataFrame([(*key, *arrived)], columns=["order_id", *parts])
-
-    return note
-
-
 def complete_orders(lh: Lakehouse, folders: Mapping[str, str], checkpoint: str, name: str = "complete_orders",
                     files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Orders of which every part has arrived, each reported in the micro-batch that completes it.
@@ -193,18 +172,21 @@ def complete_orders(lh: Lakehouse, folders: Mapping[str, str], checkpoint: str,
     these. Parts may come in any order and any time apart; what comes later changes nothing.
     Rows without an order_id or a landing time belong to no order.
     """
-    ship_package(lh.spark)
     parts = list(folders)
 
     def arrivals(part: str) -> DataFrame:
         rows = landing_stream(lh.spark, folders[part], "order_id string, landed_at timestamp",
                               files_per_batch=files_per_batch).where("order_id is not null and landed_at is not null")
-        return rows.select("order_id", *[(F.unix_micros("landed_at") if p == part else F.lit(MISSING)).alias(p) for p in parts])
-
-    longs = ", ".join(f"{p} long" for p in parts)
-    complete = reduce(DataFrame.unionByName, map(arrivals, parts)).groupBy("order_id").applyInPandasWithState(
-        _completion(parts), f"order_id string, {longs}", longs, "append", GroupStateTimeout.NoTimeout)
-    run_available(complete.writeStream.foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
-    return _read_sink(lh, name, f"order_id string, {longs}").select(
-        "order_id", *[F.timestamp_micros(p).alias(f"{p}_landed_at") for p in parts],
-        F.timestamp_micros(F.greatest(*parts)).alias("complete_at"))
+        return rows.select("order_id", F.current_timestamp().alias(ARRIVED), *[(F.col("landed_at") if p == part else F.lit(None).cast("timestamp")).alias(p) for p in parts])
+
+    arrived = [F.min(F.when(F.col(p).isNotNull(), F.col(ARRIVED))).alias(f"{p}_{ARRIVED}") for p in parts]
+    known = reduce(DataFrame.unionByName, map(arrivals, parts)).groupBy("order_id").agg(
+        *[F.min(p).alias(p) for p in parts], *arrived)
+    complete = reduce(Column.__and__, [F.col(p).isNotNull() for p in parts])
+    last_part = F.greatest(*[F.col(f"{p}_{ARRIVED}") for p in parts])
+    reports = known.where(complete & (last_part == F.current_timestamp())).select("order_id", *parts)
+    run_available(reports.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)), checkpoint,
+                  state_partitions or state_partitions_for(lh, *folders.values()))
+    times = ", ".join(f"{p} timestamp" for p in parts)
+    return _read_sink(lh, name, f"order_id string, {times}").select(
+        "order_id", *[F.col(p).alias(f"{p}_landed_at") for p in parts], F.greatest(*parts).alias("complete_at"))

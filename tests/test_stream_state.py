@@ -45,3 +45,16 @@ def test_first_arrival_stays_and_is_reported_once(spark, lh, tmp_path, no_python
     later = DAY + dt.timedelta(days=1)
     land(spark, folder, 2, [("a", "a", later), ("c", None, later)], schema)
     assert sorted(tuple(r) for r in run().collect()) == [("a", "z", DAY), ("b", "x", DAY), ("c", None, later)]
+
+
+def test_order_is_reported_once_by_the_part_that_completes_it(spark, lh, tmp_path, no_python_per_key):
+    schema, days = "order_id string, landed_at timestamp", [DAY + dt.timedelta(days=n) for n in range(4)]
+    folders = {part: str(tmp_path / part) for part in ("order", "item")}
+    run = lambda: state.complete_orders(lh, folders, str(tmp_path / "checkpoint"))
+    land(spark, folders["order"], 1, [("a", days[1]), ("b", days[1]), (None, days[1])], schema)
+    land(spark, folders["item"], 1, [("a", days[0]), ("a", days[1]), (None, days[0])], schema)
+    assert [tuple(r) for r in run().collect()] == [("a", days[1], days[0], days[1])]
+    land(spark, folders["order"], 2, [("a", days[2])], schema)
+    land(spark, folders["item"], 2, [("a", days[3]), ("b", days[3])], schema)
+    assert sorted(tuple(r) for r in run().collect()) == [
+        ("a", days[1], days[0], days[1]), ("b", days[1], days[3], days[3])]
