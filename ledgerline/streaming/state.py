@@ -157,7 +157,8 @@ def daily_new_orders(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
             F.count(F.lit(1)).alias("new_orders"))
         _epoch_sink(lh, name)(per_day, epoch)
 
-    run_available(events.writeStream.foreachBatch(count), checkpoint, state_partitions)
+    run_available(events.writeStream.foreachBatch(count), checkpoint,
+                  state_partitions or state_partitions_for(lh, folder))
     per_batch = _read_sink(lh, name, DAILY)
     return per_batch.groupBy("purchase_date").agg(F.sum("new_orders").alias("new_orders"))
 

@@ -58,3 +58,16 @@ def test_order_is_reported_once_by_the_part_that_completes_it(spark, lh, tmp_pat
     land(spark, folders["item"], 2, [("a", days[3]), ("b", days[3])], schema)
     assert sorted(tuple(r) for r in run().collect()) == [
         ("a", days[1], days[0], days[1]), ("b", days[1], days[3], days[3])]
+
+
+@pytest.mark.parametrize("monitor", [state.daily_new_orders])
+def test_state_is_split_by_size_and_not_copied_per_landing(spark, lh, tmp_path, monkeypatch, monitor):
+    schema = "order_id string, order_status string, order_purchase_timestamp string, landing_batch string, landed_at timestamp"
+    folder = str(tmp_path / "orders")
+    land(spark, folder, 1, [("a", "created", "2018-01-01", "live", DAY)], schema)
+    size = os.path.getsize(f"{folder}/landing-1.parquet")
+    monkeypatch.setattr(state, "STATE_BYTES", size // 2, raising=False)
+    assert monitor(lh, folder, schema, str(tmp_path / "checkpoint")).count() == 1
+    kept = json.loads((tmp_path / "checkpoint/offsets/0").read_text().splitlines()[1])["conf"]
+    assert kept["spark.sql.shuffle.partitions"] == "3"
+    assert kept["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
