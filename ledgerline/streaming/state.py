@@ -81,7 +81,8 @@ def status_counts(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
     newest = F.struct(-F.unix_micros("landed_at"), nulls_last_key(others))
     current = stream.groupBy("order_id").agg(F.min_by("order_status", newest).alias("order_status"))
     run_available(current.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)),
-                  checkpoint, state_partitions)
+                  checkpoint,
+                  state_partitions or state_partitions_for(lh, folder))
     reported = _read_sink(lh, name, f"order_id string, order_status string, {EPOCH} long")
     last = reported.groupBy("order_id").agg(F.max_by("order_status", EPOCH).alias("order_status"))
     return last.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
