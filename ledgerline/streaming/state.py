@@ -127,7 +127,8 @@ def landing_monitor(lh: Lakehouse, folder: str, schema: str, checkpoint: str,
     seen = stream.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("first"), F.max("landed_at").alias("landed_at"),
         F.max_by("landing_batch", "landed_at").alias("landing_batch"))
-    run_available(seen.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)), checkpoint, state_partitions)
+    run_available(seen.writeStream.outputMode("update").foreachBatch(_epoch_sink(lh, name)), checkpoint,
+                  state_partitions or state_partitions_for(lh, folder))
     # An order's row count grows from landing to landing; the difference came with the last one.
     before = F.lag("rows", 1, 0).over(Window.partitionBy("order_id").orderBy(EPOCH))
     arrived = _read_sink(lh, name, ARRIVALS).withColumn("rows", F.col("rows") - before)

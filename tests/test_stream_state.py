@@ -60,7 +60,7 @@ def test_order_is_reported_once_by_the_part_that_completes_it(spark, lh, tmp_pat
         ("a", days[1], days[0], days[1]), ("b", days[1], days[3], days[3])]
 
 
-@pytest.mark.parametrize("monitor", [state.daily_new_orders, state.status_counts])
+@pytest.mark.parametrize("monitor", [state.daily_new_orders, state.status_counts, state.landing_monitor])
 def test_state_is_split_by_size_and_not_copied_per_landing(spark, lh, tmp_path, monkeypatch, monitor):
     schema = "order_id string, order_status string, order_purchase_timestamp string, landing_batch string, landed_at timestamp"
     folder = str(tmp_path / "orders")
