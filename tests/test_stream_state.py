@@ -71,3 +71,11 @@ def test_state_is_split_by_size_and_not_copied_per_landing(spark, lh, tmp_path,
     kept = json.loads((tmp_path / "checkpoint/offsets/0").read_text().splitlines()[1])["conf"]
     assert kept["spark.sql.shuffle.partitions"] == "3"
     assert kept["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+
+
+def test_order_older_than_the_watermark_is_late_in_the_very_next_landing(spark, lh, tmp_path):
+    schema, folder = "order_id string, order_purchase_timestamp string, landed_at timestamp", str(tmp_path / "orders")
+    land(spark, folder, 1, [("a", "2018-01-10", DAY)], schema)
+    land(spark, folder, 2, [("late", "2018-01-07", DAY), ("b", "2018-01-08", DAY)], schema)
+    got = state.daily_new_orders(lh, folder, schema, str(tmp_path / "checkpoint"))
+    assert sorted((r.purchase_date.day, r.new_orders) for r in got.collect()) == [(8, 1), (10, 1)]
