@@ -116,3 +116,9 @@ def test_unreadable_bronze_table_is_skipped(lake, tmp_path):
     merged = {r.table_name: r for r in lake.cdc_merge_all()}
     assert merged["orders"].status == "skipped" and merged["orders"].total_rows == 0
     assert merged["order_reviews"].status == "merged"
+
+
+@pytest.mark.parametrize("model", ["late_delivery_model"])
+def test_scoring_reads_stored_features_not_the_raw_tables_again(spark, data_root, model):
+    scored = getattr(jobs, model)(spark, str(data_root / "sf0.001"))
+    assert not [file for file in scored.inputFiles() if "raw_" in file]
