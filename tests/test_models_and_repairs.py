@@ -118,7 +118,7 @@ def test_unreadable_bronze_table_is_skipped(lake, tmp_path):
     assert merged["order_reviews"].status == "merged"
 
 
-@pytest.mark.parametrize("model", ["late_delivery_model"])
+@pytest.mark.parametrize("model", ["late_delivery_model", "negative_review_model"])
 def test_scoring_reads_stored_features_not_the_raw_tables_again(spark, data_root, model):
     scored = getattr(jobs, model)(spark, str(data_root / "sf0.001"))
     assert not [file for file in scored.inputFiles() if "raw_" in file]
