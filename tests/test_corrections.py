@@ -67,3 +67,25 @@ def test_late_files_load_once_and_keep_equal_rows(spark, tmp_path):
     assert len(load()) == 4
     (folder / "order_payments_dataset-3.csv").write_text(header + "o1,1,,1,5.00\n")
     assert len(load()) == 5 and len(load()) == 5
+
+
+def test_withdrawal_looks_up_only_keys_whose_newest_row_leaves(spark, data_root, monkeypatch):
+    """Only keys whose newest row leaves are looked up in bronze, and gold may be rebuilt instead."""
+    raw_dir = str(data_root / "sf0.001")
+    looked_up, matching = [], corrections.matching
+
+    def counted(rows, keys, columns, how="left_semi"):
+        looked_up.append(keys)
+        return matching(rows, keys, columns, how)
+
+    monkeypatch.setattr(corrections, "matching", counted)
+    lh = jobs._all_layers(spark, raw_dir, "test-newest")
+    newest = {n: lh.silver(n).where("landing_batch = 'batch_3'").count() for n in ("orders", "order_items", "order_reviews")}
+    corrections.withdraw_landing(lh, "batch_3")
+    assert sorted(keys.count() for keys in looked_up) == sorted(newest.values())
+
+    many = jobs._all_layers(spark, raw_dir, "test-many")
+    monkeypatch.setattr(corrections, "_is_small", lambda df: False)
+    corrections.withdraw_landing(many, "batch_3")
+    for name in (FACT, *corrections.MART_KEYS):
+        assert _rows(lh.gold(name)) == _rows(many.gold(name)), name
